@@ -124,4 +124,4 @@ def asset_failure_weight(assets: DataFrame, factors: dict | None = None) -> Data
     weight = F.when(f.isNotNull() & age.isNotNull(), F.greatest(F.lit(0.2), (F.lit(0.6) + age / F.lit(20.0)) * f))
     weighted = assets.withColumn("failure_weight", weight)
     total = weighted.agg(F.sum("failure_weight")).scalar()
-    return weighted.withColumn("weight_share", F.col("failure_weight") / total)
+    return weighted.withColumn("weight_share", F.try_divide(F.col("failure_weight"), total))
