@@ -108,6 +108,15 @@ def read_or_materialize(spark: SparkSession, root: str, target: str | None = Non
     return materialize_once(spark, target, lambda: cleaning.clean_work_orders(work_order_rows(spark, root)))
 
 
+def _clean_sql() -> str:
+    from wolens.plans.cleaning import CLEAN_WORK_ORDERS_SQL
+
+    return CLEAN_WORK_ORDERS_SQL
+
+
+READ_OR_MATERIALIZE_SQL = _clean_sql()
+
+
 def _key_match(key: str, other: str) -> Column:
     return F.col(key).eqNullSafe(F.col(other))
 
