@@ -247,7 +247,11 @@ def high_risk_work_orders(
         "priority",
     ]
     return (
-        df.where((F.col("previous_failures_12m") >= minimum_failures) & (F.col("pm_overdue_days") >= minimum_overdue_days))
+        df.where(
+            (F.col("previous_failures_12m") >= minimum_failures)
+            & ~F.isnan("pm_overdue_days")
+            & (F.col("pm_overdue_days") >= minimum_overdue_days)
+        )
         .orderBy(F.desc("previous_failures_12m"), F.desc("pm_overdue_days"), F.asc("row_id"))
         .select(*cols)
     )
