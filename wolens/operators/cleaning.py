@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,9 +83,33 @@ def fill_constant(df: DataFrame, values: Mapping[str, object] | None = None) ->
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
+def value_histogram(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Row counts per (group, column, value), nulls included: the only pass over the rows that
+    imputation needs. It is pre-aggregated per task, and its size is bounded by the distinct
+    values per group, not by the rows, so a group holding a third of the table costs no more
+    than its distinct values."""
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("__column"), F.col(c).cast("double").alias("__value")) for c in columns])
+    )
+    stacked = df.select(*by, cells.alias("__cell")).select(*by, "__cell.__column", "__cell.__value")
+    return stacked.groupBy(*by, "__column", "__value").agg(F.count("*").alias("__n"))
+
+
+def medians_from_histogram(hist: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group: the exact interpolated median of each column and its count of nulls."""
+    aggs = []
+    for c in columns:
+        this = F.col("__column") == F.lit(c)
+        aggs += [
+            F.percentile(F.when(this, F.col("__value")), F.lit(0.5), F.col("__n")).alias(f"__median_{c}"),
+            F.sum(F.when(this & F.col("__value").isNull(), F.col("__n")).otherwise(0)).alias(f"__nulls_{c}"),
+        ]
+    return hist.groupBy(*by).agg(*aggs)
+
+
 def group_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Exact interpolated median of each column per group (null keys form a group)."""
-    return df.groupBy(*by).agg(*[F.median(c).alias(f"__median_{c}") for c in columns])
+    return medians_from_histogram(value_histogram(df, columns, by), columns, by).drop(*[f"__nulls_{c}" for c in columns])
 
 
 def attach_group_medians(df: DataFrame, medians: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -93,7 +118,8 @@ def attach_group_medians(df: DataFrame, medians: DataFrame, by: Sequence[str]) -
     The median table has one row per group; it is broadcast when a count shows it is small,
     otherwise joined by shuffle (adaptive execution then splits a skewed group).
     """
-    renamed = medians.select(*[F.col(b).alias(f"__key_{b}") for b in by], *[c for c in medians.columns if c.startswith("__median_")])
+    keep = [c for c in medians.columns if c.startswith("__median_")]
+    renamed = medians.select(*[F.col(b).alias(f"__key_{b}") for b in by], *keep)
     renamed = renamed.persist()
     if renamed.count() <= BROADCAST_ROW_LIMIT:
         renamed = F.broadcast(renamed)
@@ -111,9 +137,9 @@ def impute_group_median(df: DataFrame, columns: Sequence[str] | None = None, by:
 
 
 def global_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Whole-column medians as scalar subqueries, computed once and inlined as constants."""
-    agg = df.agg(*[F.median(c).alias(c) for c in columns])
-    return {c: agg.select(c).scalar() for c in columns}
+    """Whole-column medians as one scalar subquery (a struct), computed once and inlined."""
+    agg = df.agg(F.struct(*[F.median(c).alias(c) for c in columns]).alias("m")).select("m").scalar()
+    return {c: agg.getField(c) for c in columns}
 
 
 def impute_global_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -123,6 +149,40 @@ def impute_global_median(df: DataFrame, columns: Sequence[str] | None = None) ->
     return df.withColumns({c: F.coalesce(F.col(c), med[c]) for c in columns})
 
 
+def two_step_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:
+    """Group medians, and the whole-column medians the table would have after the group fill.
+
+    Both come from one value histogram: after the fill, a group's nulls all hold its median,
+    so the column's distribution is the histogram's non-null values plus, per group, the
+    group median counted once per null. The whole-column medians are exact percentiles with
+    those frequencies; the few resulting numbers are returned as constants.
+    """
+    hist = value_histogram(df, columns, by).persist()
+    medians = medians_from_histogram(hist, columns, by).persist()
+    filled = medians.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("__column"), F.col(f"__median_{c}").alias("__value"), F.col(f"__nulls_{c}").alias("__n")) for c in columns])
+        ).alias("__f")
+    ).select("__f.*")
+    after_fill = hist.where(F.col("__value").isNotNull()).select("__column", "__value", "__n").unionByName(
+        filled.where(F.col("__value").isNotNull() & (F.col("__n") > 0))
+    )
+    overall = after_fill.groupBy("__column").agg(F.percentile("__value", F.lit(0.5), F.col("__n")).alias("m")).collect()
+    found = {r["__column"]: r["m"] for r in overall}
+    hist.unpersist()
+    return medians.drop(*[f"__nulls_{c}" for c in columns]), {c: found.get(c) for c in columns}
+
+
+def impute_two_step(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Group-median fill, then whole-column-median fill of what is left (medians taken after the group fill)."""
+    columns = list(IMPUTED_COLUMNS if columns is None else columns)
+    medians, overall = two_step_medians(df, columns, by)
+    joined = attach_group_medians(df, medians, by)
+    return joined.withColumns(
+        {c: F.coalesce(F.col(c), F.col(f"__median_{c}"), F.lit(overall[c]).cast("double")) for c in columns}
+    ).drop(*[f"__median_{c}" for c in columns])
+
+
 def prepare_work_orders(raw: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Everything in cleaning before imputation: dedup, canonical labels, NaN and range nulls, 'Unknown' condition."""
     out = dedup_keep_first(raw, key, order_by)
@@ -132,15 +192,22 @@ def prepare_work_orders(raw: DataFrame, key: str = "work_order_id", order_by: Se
     return fill_constant(out)
 
 
-def clean_work_orders(raw: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",)) -> DataFrame:
+def clean_work_orders(
+    raw: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",), cache_prepared: bool = True
+) -> DataFrame:
     """Raw work orders to the clean table: one row per work order, canonical labels,
     impossible values nulled, gaps filled by group medians, then by whole-column medians.
 
     The steps run in this order because the medians must see canonical groups, no
     duplicates and no impossible values, and the fallback median must see the group fill.
+    The deduplicated rows are read twice (value histogram, then the filled output); with
+    ``cache_prepared`` they are kept in memory and on disk so the dedup shuffle runs once
+    (a lost block is recomputed from lineage).
     """
     prepared = prepare_work_orders(raw, key, order_by)
-    return impute_global_median(impute_group_median(prepared))
+    if cache_prepared:
+        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    return impute_two_step(prepared)
 
 
 CHANGE_COLUMNS = [
@@ -177,14 +244,14 @@ def cleaning_change_counts(raw: DataFrame, order_by: Sequence[str | Column] = ("
     staged = staged.withColumns({c: F.when(~F.col(f"__nulled_{c}"), F.col(c)) for c in IMPUTED_COLUMNS})
     staged = staged.withColumn("__cond_filled", F.col("asset_condition").isNull())
     staged = staged.withColumn("asset_condition", F.coalesce("asset_condition", F.lit(presets.UNKNOWN_CONDITION)))
-    grouped = attach_group_medians(staged, group_medians(staged, IMPUTED_COLUMNS, GROUP_KEYS), GROUP_KEYS)
+    medians, overall = two_step_medians(staged, IMPUTED_COLUMNS, GROUP_KEYS)
+    grouped = attach_group_medians(staged, medians, GROUP_KEYS)
     grouped = grouped.withColumns(
         {f"__group_{c}": F.col(c).isNull() & F.col(f"__median_{c}").isNotNull() for c in IMPUTED_COLUMNS}
     ).withColumns({c: F.coalesce(F.col(c), F.col(f"__median_{c}")) for c in IMPUTED_COLUMNS})
-    med = global_medians(grouped, IMPUTED_COLUMNS)
     final = grouped.withColumns(
-        {f"__global_{c}": F.col(c).isNull() & med[c].isNotNull() for c in IMPUTED_COLUMNS}
-    ).withColumns({c: F.coalesce(F.col(c), med[c]) for c in IMPUTED_COLUMNS})
+        {f"__global_{c}": F.col(c).isNull() & F.lit(overall[c] is not None) for c in IMPUTED_COLUMNS}
+    ).withColumns({c: F.coalesce(F.col(c), F.lit(overall[c]).cast("double")) for c in IMPUTED_COLUMNS})
 
     def count(flag: Column) -> Column:
         return F.count_if(flag)
