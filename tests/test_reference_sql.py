@@ -7,7 +7,7 @@ import pytest
 
 from tests import oracle
 
-MODULES = ["cleaning", "summaries", "profiling", "assets", "scoring", "ingest", "approx"]
+MODULES = ["cleaning", "summaries", "profiling", "assets", "scoring", "ingest", "approx", "model"]
 # Jobs whose row order is part of the result.
 ORDERED = {
     "priority_operational_report",
@@ -32,6 +32,7 @@ ORDERED = {
     "rule_vs_recorded_priority",
     "asset_attribute_mismatch",
     "approx_top_assets",
+    "priority_baseline_metrics",
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wolens.operators import cleaning, profiling
+from wolens.plans import feed_sql
 from wolens.plans.sqlparts import ASSET_TYPE_STD, PRIORITY_STD, ROW_COLS, isnan_sql, nan_null_sql
 from wolens.schema import WORK_ORDER_COLUMNS, WORK_ORDER_ROW_SCHEMA
 from wolens.session import new_work_area
@@ -22,6 +23,12 @@ from wolens.sources.tables import work_order_feed, work_order_rows
 
 FEED_ORDER = ("landed_at", "file_name", "line_no")
 
+# Reference SQL of the feed jobs lives in wolens.plans.feed_sql.
+CSV_READ_TYPED_SQL = feed_sql.CSV_READ_TYPED_SQL
+FEED_QUARANTINE_SQL = feed_sql.FEED_QUARANTINE_SQL
+FEED_FILE_AUDIT_SQL = feed_sql.FEED_FILE_AUDIT_SQL
+RAW_TO_PROCESSED_SQL = feed_sql.RAW_TO_PROCESSED_SQL
+
 
 def csv_read_typed(spark: SparkSession, root: str) -> DataFrame:
     """Every landed data line split and typed by the declared schema, with its validity."""

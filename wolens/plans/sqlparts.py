@@ -35,14 +35,16 @@ ROW_COLS = (
 ASSET_TYPE_STD = canonical_sql("asset_type", presets.ASSET_TYPES)
 PRIORITY_STD = canonical_sql("priority", presets.PRIORITY_LEVELS)
 
-# Deduplicated, standardised, range-checked rows with 'Unknown' conditions (no imputation).
-PREPARED_CTE = f"""
+def prepared_cte(source: str = "work_order_rows", order: str = "row_id", passthrough: str = "row_id") -> str:
+    """CTEs ``dedup`` and ``prepared``: first row per work order, canonical labels, NaN and
+    impossible values nulled, 'Unknown' conditions (no imputation)."""
+    return f"""
 dedup AS (
-  SELECT * FROM work_order_rows
-  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY row_id) = 1
+  SELECT * FROM {source}
+  QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY {order}) = 1
 ),
 prepared AS (
-  SELECT row_id, work_order_id, property_id, asset_id, created_date,
+  SELECT {passthrough}, work_order_id, property_id, asset_id, created_date,
     {ASSET_TYPE_STD} AS asset_type,
     CASE WHEN {isnan_sql('asset_age_years')} OR asset_age_years < 0 OR asset_age_years > 50 THEN NULL ELSE asset_age_years END AS asset_age_years,
     coalesce(asset_condition, 'Unknown') AS asset_condition,
@@ -52,37 +54,32 @@ prepared AS (
     occupancy_impact, safety_related,
     CASE WHEN {isnan_sql('estimated_repair_cost')} OR estimated_repair_cost < 0 OR estimated_repair_cost > 25000 THEN NULL ELSE estimated_repair_cost END AS estimated_repair_cost,
     CASE WHEN {isnan_sql('resolution_hours')} OR resolution_hours <= 0 OR resolution_hours > 240 THEN NULL ELSE resolution_hours END AS resolution_hours,
-    {PRIORITY_STD} AS priority,
-    received_at
+    {PRIORITY_STD} AS priority
   FROM dedup
 )"""
 
-_IMPUTED = ["asset_age_years", "days_since_last_service", "estimated_repair_cost", "resolution_hours"]
-
 
-def _group_fill(c: str) -> str:
-    return f"coalesce({c}, median({c}) OVER (PARTITION BY asset_type, maintenance_type)) AS {c}"
+PREPARED_CTE = prepared_cte(passthrough="row_id, received_at")
 
-
-def _global_fill(c: str) -> str:
-    return f"coalesce({c}, (SELECT median({c}) FROM grouped)) AS {c}"
+_IMPUTED = ["asset_age_years", "days_since_last_service", "estimated_repair_cost", "resolution_hours"]
 
 
-def _select_with(replacements: dict[str, str]) -> str:
-    return ", ".join(replacements.get(c.strip(), c.strip()) for c in ROW_COLS.split(","))
+def clean_cte(source: str = "work_order_rows", order: str = "row_id", passthrough: str = "row_id, received_at") -> str:
+    """CTEs ending in ``clean``: the prepared rows with group-median, then column-median fills."""
+    grouped = ", ".join(
+        f"coalesce({c}, median({c}) OVER (PARTITION BY asset_type, maintenance_type)) AS {c}" for c in _IMPUTED
+    )
+    filled = ", ".join(f"coalesce({c}, (SELECT median({c}) FROM grouped)) AS {c}" for c in _IMPUTED)
+    return (
+        prepared_cte(source, order, passthrough)
+        + f""",
+grouped AS (SELECT * REPLACE ({grouped}) FROM prepared),
+clean AS (SELECT * REPLACE ({filled}) FROM grouped)"""
+    )
 
 
-# The clean table as a chain of CTEs ending in ``clean``.
-CLEAN_CTE = (
-    PREPARED_CTE
-    + f""",
-grouped AS (
-  SELECT {_select_with({c: _group_fill(c) for c in _IMPUTED})} FROM prepared
-),
-clean AS (
-  SELECT {_select_with({c: _global_fill(c) for c in _IMPUTED})} FROM grouped
-)"""
-)
+# The clean table of ``work_order_rows`` as a chain of CTEs ending in ``clean``.
+CLEAN_CTE = clean_cte()
 
 
 def round2(expr: str) -> str:
