@@ -149,7 +149,7 @@ def build_pipeline(weight_col: str) -> Pipeline:
         VectorAssembler(inputCols=cat_vec + ["__numeric_scaled"], outputCol="features", handleInvalid="keep"),
         LogisticRegression(
             featuresCol="features", labelCol="label_index", weightCol=weight_col, family="multinomial",
-            maxIter=200, regParam=1e-4, elasticNetParam=0.0,
+            maxIter=60, regParam=1e-4, elasticNetParam=0.0,
         ),
     ]
     return Pipeline(stages=stages)
