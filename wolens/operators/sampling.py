@@ -103,7 +103,7 @@ def weighted_sample(items: DataFrame, key: str, weight: str, n: int, seed: int,
     total = blocks.agg(F.max("__end")).scalar()
     cells = F.greatest(ranked.agg(F.count("*")).scalar(), F.lit(1)).cast("double")
     width = total / cells
-    intervals = ranked.join(F.broadcast(blocks.select("__block", "__offset")), "__block").select(
+    intervals = ranked.join(blocks.select("__block", "__offset"), "__block").select(
         key, (F.col("__offset") + F.col("__before")).alias("__start"), F.col(weight)
     )
     spans = intervals.withColumn(
