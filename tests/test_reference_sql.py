@@ -33,6 +33,8 @@ ORDERED = {
     "asset_attribute_mismatch",
     "approx_top_assets",
     "priority_baseline_metrics",
+    "monthly_priority_mix",
+    "asset_register_quality",
 }
 
 

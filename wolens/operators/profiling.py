@@ -186,3 +186,36 @@ def duplicate_conflicts(df: DataFrame, key: str = "work_order_id", columns: Sequ
         )
         .where(F.col("rows") > 1)
     )
+
+
+REGISTER_METRICS = [
+    "rows",
+    "duplicate_asset_ids",
+    "missing_values",
+    "non_canonical_asset_types",
+    "unknown_conditions",
+    "unknown_criticalities",
+]
+
+
+def register_quality_snapshot(assets: DataFrame) -> DataFrame:
+    """Quality metrics of an asset register as (metric, value) rows.
+
+    rows; duplicate_asset_ids (rows minus distinct ids, null one id); missing_values (null or
+    NaN cells); non_canonical_asset_types (non-null types that are not exactly a canonical
+    label); unknown_conditions and unknown_criticalities (non-null labels outside their domain).
+    """
+    missing = sum((F.count_if(_is_missing(assets, c)) for c in assets.columns), F.lit(0).cast("bigint"))
+    values = {
+        "rows": F.count("*"),
+        "duplicate_asset_ids": F.count("*") - distinct_with_null("asset_id"),
+        "missing_values": missing,
+        "non_canonical_asset_types": F.count_if(F.col("asset_type").isNotNull() & ~F.col("asset_type").isin(presets.ASSET_TYPES)),
+        "unknown_conditions": F.count_if(F.col("asset_condition").isNotNull() & ~F.col("asset_condition").isin(presets.CONDITIONS)),
+        "unknown_criticalities": F.count_if(
+            F.col("asset_criticality").isNotNull() & ~F.col("asset_criticality").isin(presets.CRITICALITIES)
+        ),
+    }
+    totals = assets.agg(*[v.alias(k) for k, v in values.items()])
+    rows = _rows([(m, F.col(m).cast("bigint")) for m in REGISTER_METRICS], "metric", "value")
+    return totals.select(F.inline(rows)).orderBy("__pos").drop("__pos")

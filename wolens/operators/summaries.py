@@ -193,23 +193,32 @@ def occupancy_level_counts(df: DataFrame, levels: Sequence[str] = presets.OCCUPA
     return out.select("occupancy_impact", F.col("work_orders").cast("bigint").alias("work_orders"))
 
 
-def property_priority_mix(df: DataFrame, levels: Sequence[str] = presets.PRIORITY_LEVELS) -> DataFrame:
-    """Each property's count and share of every priority level, all levels listed per property.
+def priority_mix(df: DataFrame, by: str | Column, name: str, levels: Sequence[str] = presets.PRIORITY_LEVELS) -> DataFrame:
+    """Count and share of every priority level within each group, all levels listed per group.
 
-    Shares use the property's rows with any non-null priority as denominator; null when that is 0.
-    One grouped pass gives per-(property, priority) counts; the level grid is expanded per
-    property from a literal array, not by a join.
+    Shares use the group's rows with any non-null priority as denominator; null when that is 0.
+    One grouped pass gives per-(group, priority) counts; the level grid is expanded per group
+    from a literal array, not by a join.
     """
-    per = df.groupBy("property_id", "priority").agg(F.count("*").alias("n"))
-    props = per.groupBy("property_id").agg(
-        F.sum(F.when(F.col("priority").isNotNull(), F.col("n")).otherwise(0)).alias("denominator")
-    )
-    grid = props.select("property_id", "denominator", F.explode(F.array(*[F.lit(x) for x in levels])).alias("priority"))
+    key = F.col(by) if isinstance(by, str) else by
+    per = df.groupBy(key.alias(name), "priority").agg(F.count("*").alias("n"))
+    groups = per.groupBy(name).agg(F.sum(F.when(F.col("priority").isNotNull(), F.col("n")).otherwise(0)).alias("denominator"))
+    grid = groups.select(name, "denominator", F.explode(F.array(*[F.lit(x) for x in levels])).alias("priority"))
     listed = per.where(F.col("priority").isin(list(levels)))
-    out = grid.join(listed, ["property_id", "priority"], "left").withColumn("work_orders", F.coalesce("n", F.lit(0)).cast("bigint"))
+    out = grid.join(listed, [name, "priority"], "left").withColumn("work_orders", F.coalesce("n", F.lit(0)).cast("bigint"))
     pct = F.when(F.col("denominator") > 0, round_half_even(F.col("work_orders") * F.lit(100.0) / F.col("denominator"), 2))
     order = F.array_position(F.array(*[F.lit(x) for x in levels]), F.col("priority"))
-    return out.select("property_id", "priority", "work_orders", pct.alias("percentage")).orderBy("property_id", order)
+    return out.select(name, "priority", "work_orders", pct.alias("percentage")).orderBy(name, order)
+
+
+def property_priority_mix(df: DataFrame, levels: Sequence[str] = presets.PRIORITY_LEVELS) -> DataFrame:
+    """Each property's count and share of every priority level, all levels listed per property."""
+    return priority_mix(df, "property_id", "property_id", levels)
+
+
+def monthly_priority_mix(df: DataFrame, levels: Sequence[str] = presets.PRIORITY_LEVELS) -> DataFrame:
+    """Each creation month's count and share of every priority level, to follow triage load over time."""
+    return priority_mix(df, F.trunc("created_date", "month"), "created_month", levels)
 
 
 def asset_reliability_profile(df: DataFrame) -> DataFrame:

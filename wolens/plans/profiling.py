@@ -200,3 +200,43 @@ SELECT work_order_id, count(*) AS rows,
   min(row_id) AS first_row_id, max(row_id) AS last_row_id, min(received_at) AS first_received_at
 FROM work_order_rows WHERE work_order_id IS NOT NULL GROUP BY work_order_id HAVING count(*) > 1
 """
+
+
+def asset_register_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality metrics of the asset register: duplicates, gaps and labels outside their domains."""
+    from wolens.sources.tables import asset_register
+
+    return profiling.register_quality_snapshot(asset_register(spark, root))
+
+
+def _register_quality_sql() -> str:
+    from wolens import presets
+
+    def within(vals):
+        return "(" + ", ".join(f"'{v}'" for v in vals) + ")"
+
+    cols = {
+        "asset_id": "string",
+        "property_id": "string",
+        "asset_type": "string",
+        "base_asset_age_years": "double",
+        "asset_condition": "string",
+        "asset_criticality": "string",
+    }
+    missing = " + ".join(
+        f"count_if({c} IS NULL OR {isnan_sql(c)})" if t == "double" else f"count_if({c} IS NULL)" for c, t in cols.items()
+    )
+    metrics = {
+        "rows": "count(*)",
+        "duplicate_asset_ids": "count(*) - count(DISTINCT coalesce(asset_id, chr(0) || 'null'))",
+        "missing_values": missing,
+        "non_canonical_asset_types": f"count_if(asset_type IS NOT NULL AND asset_type NOT IN {within(presets.ASSET_TYPES)})",
+        "unknown_conditions": f"count_if(asset_condition IS NOT NULL AND asset_condition NOT IN {within(presets.CONDITIONS)})",
+        "unknown_criticalities": f"count_if(asset_criticality IS NOT NULL AND asset_criticality NOT IN {within(presets.CRITICALITIES)})",
+    }
+    return "SELECT metric, value FROM (" + " UNION ALL ".join(
+        f"SELECT {i} AS pos, '{m}' AS metric, CAST({e} AS BIGINT) AS value FROM asset_register" for i, (m, e) in enumerate(metrics.items())
+    ) + ") ORDER BY pos"
+
+
+ASSET_REGISTER_QUALITY_SQL = _register_quality_sql()

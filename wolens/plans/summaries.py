@@ -177,6 +177,23 @@ ORDER BY props.property_id, lv.pos
 """
 
 
+def monthly_priority_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Each creation month's count and share of every priority level among clean work orders."""
+    return summaries.monthly_priority_mix(_clean(spark, root))
+
+
+MONTHLY_PRIORITY_MIX_SQL = f"""
+WITH {CLEAN_CTE},
+per AS (SELECT date_trunc('month', created_date) AS created_month, priority, count(*) AS n FROM clean GROUP BY 1, 2),
+months AS (SELECT created_month, sum(CASE WHEN priority IS NOT NULL THEN n ELSE 0 END) AS d FROM per GROUP BY 1)
+SELECT months.created_month, lv.priority, CAST(coalesce(per.n, 0) AS BIGINT) AS work_orders,
+  CASE WHEN months.d > 0 THEN {round2("coalesce(per.n, 0) * 100.0 / months.d")} END AS percentage
+FROM months CROSS JOIN {_LEVELS_SQL}
+LEFT JOIN per ON per.created_month IS NOT DISTINCT FROM months.created_month AND per.priority = lv.priority
+ORDER BY months.created_month NULLS FIRST, lv.pos
+"""
+
+
 def asset_reliability_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per asset: volume, corrective and safety-related counts, median and total cost, first and last day."""
     return summaries.asset_reliability_profile(_clean(spark, root))
