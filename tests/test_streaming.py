@@ -79,7 +79,7 @@ def test_priority_counts_and_daily_intake(spark):
     assert {r.priority: r.work_orders for r in counts.collect()} == {"Low": 1, "Medium": 2, "Urgent": 1}
     jobs.run_to_end(jobs.start_daily_intake(_stream(spark, f"{area}/landing"), f"{area}/daily", f"{area}/ckpt2"))
     schema = T.StructType([T.StructField("created_date", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("safety_related_rows", T.LongType())])
-    daily = {r.created_date: (r.rows, r.safety_related_rows) for r in jobs.read_latest_snapshot(spark, f"{area}/daily", schema).collect()}
+    daily = {r.created_date: (r.rows, r.safety_related_rows) for r in jobs.read_latest_per_key(spark, f"{area}/daily", schema, ["created_date"]).collect()}
     assert daily == {dt.date(2024, 5, 1): (7, 0), dt.date(2023, 10, 1): (1, 1)}
 
 
@@ -107,7 +107,7 @@ def test_late_arrivals_in_utc(spark):
     schema = "received_day date, rows bigint, late_rows bigint, early_rows bigint"
     from pyspark.sql.types import _parse_datatype_string
 
-    out = jobs.read_latest_snapshot(spark, f"{area}/late", _parse_datatype_string(schema)).collect()
+    out = jobs.read_latest_per_key(spark, f"{area}/late", _parse_datatype_string(schema), ["received_day"]).collect()
     assert [(r.received_day, r.rows, r.late_rows, r.early_rows) for r in out] == [(dt.date(2024, 1, 31), 3, 1, 1)]
 
 

@@ -134,21 +134,26 @@ def read_latest_snapshot(spark: SparkSession, output: str, schema: T.StructType)
 # State-store aggregates --------------------------------------------------------------------
 
 
-def _merge_updates(spark: SparkSession, output: str, keys: Sequence[str]):
-    """A foreachBatch sink for update-mode aggregates: each batch stores a full snapshot (the
-    previous one with the updated keys replaced)."""
+def _store_updates(spark: SparkSession, output: str):
+    """A foreachBatch sink for update-mode aggregates: each batch stores only the keys it
+    updated (with their new totals and the batch id), so a batch costs as much as its updates;
+    :func:`read_latest_per_key` resolves the newest row of every key."""
 
     def process(updates: DataFrame, batch_id: int) -> None:
-        snapshots = BatchLedger(spark, output)
-        if snapshots.has(batch_id):
-            return
-        prev = snapshots.latest(updates.schema, before=batch_id)
-        snapshot = updates if prev is None else _null_safe_anti(prev, updates, keys).unionByName(updates)
-        snapshots.write(batch_id, snapshot)
+        BatchLedger(spark, output).write(batch_id, updates.withColumn("__batch", F.lit(batch_id).cast("long")))
 
     return process
 
 
+def read_latest_per_key(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
+    """The current aggregate: for every key, its row from the newest batch that updated it."""
+    stored = T.StructType(list(schema.fields) + [T.StructField("__batch", T.LongType())])
+    rows = BatchLedger(spark, output).read(stored)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "__batch").alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+
 def start_daily_intake(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Live rows and safety-related rows per creation day; late rows update the day they belong to.
 
@@ -157,7 +162,7 @@ def start_daily_intake(stream: DataFrame, output: str, checkpoint: str, trigger:
     agg = stream.groupBy("created_date").agg(
         F.count("*").alias("rows"), F.count_if(F.col("safety_related")).alias("safety_related_rows")
     )
-    return _start(agg, checkpoint, _merge_updates(stream.sparkSession, output, ["created_date"]), trigger, mode="update")
+    return _start(agg, checkpoint, _store_updates(stream.sparkSession, output), trigger, mode="update")
 
 
 def start_late_arrivals(stream: DataFrame, output: str, checkpoint: str, late_days: int = 30, trigger: dict | None = None) -> StreamingQuery:
@@ -169,7 +174,7 @@ def start_late_arrivals(stream: DataFrame, output: str, checkpoint: str, late_da
         F.count_if(recv >= utc_midnight_micros("created_date", late_days)).alias("late_rows"),
         F.count_if(recv < utc_midnight_micros("created_date")).alias("early_rows"),
     )
-    return _start(agg, checkpoint, _merge_updates(stream.sparkSession, output, ["received_day"]), trigger, mode="update")
+    return _start(agg, checkpoint, _store_updates(stream.sparkSession, output), trigger, mode="update")
 
 
 def start_late_drop_counts(
@@ -182,7 +187,7 @@ def start_late_drop_counts(
         F.count("*").alias("rows"), F.count_if(F.col("safety_related")).alias("safety_related_rows")
     )
     agg = agg.select(F.to_date("__event").alias("created_date"), "rows", "safety_related_rows")
-    return _start(agg, checkpoint, _merge_updates(stream.sparkSession, output, ["created_date"]), trigger, mode="update")
+    return _start(agg, checkpoint, _store_updates(stream.sparkSession, output), trigger, mode="update")
 
 
 # Quality monitor ---------------------------------------------------------------------------
