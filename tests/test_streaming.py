@@ -130,3 +130,24 @@ def test_feed_ingest_takes_each_file_once(spark):
     rows = sorted((r.file_name, r.line_no, r.work_order_id) for r in jobs.read_feed_rows(spark, f"{area}/out").collect())
     assert rows == [("a.csv", 2, "WO-1"), ("b.csv", 2, "WO-2")]
     assert [(r.file_name, r.line) for r in jobs.read_feed_quarantine(spark, f"{area}/out").collect()] == [("a.csv", "bad")]
+
+
+def test_watermark_drops_rows_for_days_already_final(spark):
+    area = tempfile.mkdtemp(prefix="wolens-test-")
+    rows = work_orders(
+        spark,
+        [
+            {"row_id": 1, "created_date": dt.date(2024, 3, 1)},
+            {"row_id": 2, "created_date": dt.date(2024, 1, 1)},
+            {"row_id": 3, "created_date": dt.date(2024, 1, 1)},
+            {"row_id": 4, "created_date": dt.date(2024, 2, 15)},
+            {"row_id": 5, "created_date": dt.date(2024, 1, 1)},
+        ],
+    )
+    # Day 2024-01-01 is final once 2024-03-01 has been seen and a later batch has passed;
+    # its two late rows in the last batch are discarded, the in-delay row of 2024-02-15 counts.
+    _land(rows, f"{area}/landing", [[1, 2], [4], [3, 5]])
+    jobs.run_to_end(jobs.start_late_drop_counts(_stream(spark, f"{area}/landing"), f"{area}/out", f"{area}/ckpt", delay="30 days"))
+    schema = T.StructType([T.StructField("created_date", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("safety_related_rows", T.LongType())])
+    got = {r.created_date: r.rows for r in jobs.read_latest_per_key(spark, f"{area}/out", schema, ["created_date"]).collect()}
+    assert got == {dt.date(2024, 3, 1): 1, dt.date(2024, 1, 1): 1, dt.date(2024, 2, 15): 1}

@@ -180,8 +180,13 @@ def start_late_arrivals(stream: DataFrame, output: str, checkpoint: str, late_da
 def start_late_drop_counts(
     stream: DataFrame, output: str, checkpoint: str, delay: str = "30 days", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Daily counts by creation day under a watermark: once a micro-batch has seen creation days
-    more than ``delay`` later, rows for older days are discarded and those days are final."""
+    """Daily counts by creation day under a watermark on the creation day.
+
+    Rows within ``delay`` of the latest creation day seen always count. Once a later
+    micro-batch has moved the watermark past a day, the day's state is evicted and final, and
+    rows for it that arrive afterwards are discarded. (A row beyond the delay that arrives in
+    the very batch that passes the watermark may still count: Spark's guarantee is one-sided.)
+    State holds only the days inside the delay, so it stays bounded on an endless stream."""
     events = stream.withColumn("__event", F.col("created_date").cast("timestamp")).withWatermark("__event", delay)
     agg = events.groupBy("__event").agg(
         F.count("*").alias("rows"), F.count_if(F.col("safety_related")).alias("safety_related_rows")
