@@ -62,29 +62,62 @@ FIRST_SEEN_COLUMNS = ["row_id", "work_order_id", "received_at"]
 
 
 def new_first_arrivals(batch: DataFrame, seen: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Rows of a micro-batch whose key was not seen before: the earliest row per key in ``order``."""
+    """Rows of a batch whose key is not in ``seen``: the earliest row per key in ``order``."""
     first = cleaning.dedup_keep_first(batch, key, order)
     return _null_safe_anti(first, seen.select(key), [key])
 
 
+def _earliest_per_key(stream: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Streaming aggregate kept in the state store: each key's earliest row (by ``order``) and
+    its latest arrival. In update mode only the keys present in a micro-batch are emitted."""
+    extra = [c for c in payload if c != key and c not in order]
+    return stream.groupBy(key).agg(
+        F.min(F.struct(*[F.col(c) for c in [*order, *extra]])).alias("__first"),
+        F.max(F.struct(*[F.col(c) for c in order])).alias("__last"),
+    )
+
+
+def _first_arrivals_of_batch(spark: SparkSession, updates: DataFrame, batch_id: int, progress: BatchLedger, order: Sequence[str]) -> DataFrame:
+    """Emitted keys whose earliest row arrived in this micro-batch.
+
+    The stream arrives in ``order``, so a key is new exactly when its earliest arrival is
+    later than every arrival of the earlier batches; that high-water mark is one row per
+    batch in ``progress``, so the check costs nothing that grows with history.
+    """
+    mark_schema = T.StructType([T.StructField("__last", updates.schema["__last"].dataType)])
+    marks = progress.read(mark_schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
+    first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
+    if marks is None:
+        fresh = updates
+    else:
+        fresh = updates.where(first_arrival > F.struct(*[F.lit(marks[c]).alias(c) for c in order]))
+    progress.write(batch_id, updates.agg(F.max("__last").alias("__last")))
+    return fresh
+
+
 def start_first_seen_dedup(
     stream: DataFrame, output: str, checkpoint: str, key: str = "work_order_id", order: Sequence[str] = ARRIVAL_ORDER,
     columns: Sequence[str] = FIRST_SEEN_COLUMNS, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Pass on each key the first time it arrives (the earliest row of its first micro-batch);
-    later arrivals are dropped however late they come. The seen keys are the output table itself."""
+    """Pass on each key the first time it arrives; later arrivals are dropped however late they come.
+
+    Seen keys live in Spark's checkpointed state store, and each micro-batch appends only its
+    new first arrivals to ``output`` (replayed batches are skipped), so a restart neither
+    repeats nor loses rows and a batch costs as much as its own rows. The stream must arrive
+    in ``order``, as a landing folder of arrival-ordered files does.
+    """
     spark = stream.sparkSession
     cols = list(columns)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(updates: DataFrame, batch_id: int) -> None:
         ledger = BatchLedger(spark, output)
         if ledger.has(batch_id):
             return
-        rows = batch.select(*cols)
-        seen = ledger.read(rows.schema, before=batch_id)
-        ledger.write(batch_id, new_first_arrivals(rows, seen, key, order))
+        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
+        ledger.write(batch_id, fresh.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in cols]))
 
-    return _start(stream, checkpoint, process, trigger)
+    agg = _earliest_per_key(stream, key, order, cols)
+    return _start(agg, checkpoint, process, trigger, mode="update")
 
 
 def read_first_seen(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
@@ -103,27 +136,27 @@ def start_priority_counts(
     """Live count of distinct work orders per standardised priority (first arrival of each key).
 
     After every micro-batch a new snapshot of the counts (previous snapshot plus the batch's
-    first arrivals) is stored under ``output/counts``.
+    new first arrivals, one row per priority label) is stored under ``output/counts``.
     """
     spark = stream.sparkSession
     counts_schema = T.StructType([T.StructField("priority", T.StringType()), T.StructField("work_orders", T.LongType())])
+    labelled = stream.withColumn("priority", canonical_label("priority", presets.PRIORITY_LEVELS))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = BatchLedger(spark, f"{output}/first_seen")
+    def process(updates: DataFrame, batch_id: int) -> None:
         snapshots = BatchLedger(spark, f"{output}/counts")
-        rows = batch.select(*ARRIVAL_ORDER, key, canonical_label("priority", presets.PRIORITY_LEVELS).alias("priority"))
-        seen = firsts.read(rows.schema, before=batch_id)
-        new = new_first_arrivals(rows, seen, key, order)
-        firsts.write(batch_id, new)
         if snapshots.has(batch_id):
             return
-        committed = firsts.committed_batches().get(batch_id)
-        added = spark.read.schema(rows.schema).parquet(committed) if committed else new
-        delta = added.where(F.col("priority").isNotNull()).groupBy("priority").agg(F.count("*").alias("work_orders"))
-        snapshot = _add_counts(snapshots.latest(counts_schema, before=batch_id), delta, ["priority"], ["work_orders"])
-        snapshots.write(batch_id, snapshot)
+        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
+        delta = (
+            fresh.select(F.col("__first.priority").alias("priority"))
+            .where(F.col("priority").isNotNull())
+            .groupBy("priority")
+            .agg(F.count("*").alias("work_orders"))
+        )
+        snapshots.write(batch_id, _add_counts(snapshots.latest(counts_schema, before=batch_id), delta, ["priority"], ["work_orders"]))
 
-    return _start(stream, checkpoint, process, trigger)
+    agg = _earliest_per_key(labelled, key, order, [key, "priority"])
+    return _start(agg, checkpoint, process, trigger, mode="update")
 
 
 def read_latest_snapshot(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
