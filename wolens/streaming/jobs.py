@@ -233,46 +233,78 @@ def start_late_drop_counts(
 _METRICS_SCHEMA = T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.LongType())])
 
 
-def start_quality_monitor(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_quality_monitor(
+    stream: DataFrame, output: str, checkpoint: str, order: Sequence[str] = ARRIVAL_ORDER, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the eight quality metrics of all rows consumed so far, one snapshot per micro-batch.
 
-    Additive counts come from the batch; distinct work_order_ids and label spellings are the
-    batch's values not yet seen, kept in their own ledgers.
+    One state-store aggregate serves every metric: each row contributes an entry for its
+    work_order_id, for its asset-type and priority spellings (when not null), and one entry
+    for the whole stream that carries the additive counts (rows, missing cells, range
+    violations). Distinct ids and spellings grow when an entry's earliest arrival is newer than
+    the earlier batches' high-water mark, so a batch costs as much as its own rows.
     """
     spark = stream.sparkSession
+    preds = profiling.audit_predicates()
+    missing = sum(
+        (
+            ((F.col(c).isNull() | F.isnan(c)) if isinstance(stream.schema[c].dataType, T.DoubleType) else F.col(c).isNull()).cast("long")
+            for c in profiling.WORK_ORDER_COLUMNS
+        ),
+        F.lit(0),
+    )
+    zero = F.lit(0).cast("long")
+
+    def entry(dim: str, value: Column, whole: bool) -> Column:
+        def one(c: Column) -> Column:
+            return c.cast("long") if whole else zero
+
+        return F.struct(
+            F.lit(dim).alias("dim"),
+            value.cast("string").alias("value"),
+            (F.lit(1).cast("long") if whole else zero).alias("rows"),
+            one(missing).alias("missing_values"),
+            one(preds["negative_asset_ages"]).alias("negative_asset_ages"),
+            one(preds["resolution_hours_over_240"]).alias("resolution_hours_over_240"),
+            one(preds["repair_cost_over_25000"]).alias("repair_cost_over_25000"),
+        )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    entries = F.filter(
+        F.array(
+            entry("id", F.col("work_order_id"), False),
+            entry("asset_type", F.col("asset_type"), False),
+            entry("priority", F.col("priority"), False),
+            entry("all", F.lit(""), True),
+        ),
+        lambda e: (e["dim"].isin("id", "all")) | e["value"].isNotNull(),
+    )
+    exploded = stream.select(*order, F.explode(entries).alias("e")).select(*order, "e.*")
+    additive = ["rows", "missing_values", "negative_asset_ages", "resolution_hours_over_240", "repair_cost_over_25000"]
+    agg = exploded.groupBy("dim", "value").agg(
+        F.min(F.struct(*[F.col(c) for c in order])).alias("__first"),
+        F.max(F.struct(*[F.col(c) for c in order])).alias("__last"),
+        *[F.sum(c).alias(c) for c in additive],
+    )
+
+    def process(updates: DataFrame, batch_id: int) -> None:
         snapshots = BatchLedger(spark, f"{output}/metrics")
         if snapshots.has(batch_id):
             return
-        ids = BatchLedger(spark, f"{output}/seen_ids")
-        types = BatchLedger(spark, f"{output}/seen_asset_types")
-        prios = BatchLedger(spark, f"{output}/seen_priorities")
-        batch_ids = batch.select("work_order_id").distinct()
-        new_ids = _null_safe_anti(batch_ids, ids.read(batch_ids.schema, before=batch_id), ["work_order_id"])
-        batch_types = batch.where(F.col("asset_type").isNotNull()).select("asset_type").distinct()
-        new_types = _null_safe_anti(batch_types, types.read(batch_types.schema, before=batch_id), ["asset_type"])
-        batch_prios = batch.where(F.col("priority").isNotNull()).select("priority").distinct()
-        new_prios = _null_safe_anti(batch_prios, prios.read(batch_prios.schema, before=batch_id), ["priority"])
-        ids.write(batch_id, new_ids)
-        types.write(batch_id, new_types)
-        prios.write(batch_id, new_prios)
-        parts = {m: c for m, c in zip(profiling.QUALITY_METRICS, profiling.quality_metric_columns(batch))}
-        additive = ["rows", "missing_values", "negative_asset_ages", "resolution_hours_over_240", "repair_cost_over_25000"]
-        delta_row = batch.agg(*[parts[m].alias(m) for m in additive]).first()
-        delta = {m: int(delta_row[m] or 0) for m in additive}
+        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
+        new_counts = {r["dim"]: r["n"] for r in fresh.groupBy("dim").agg(F.count("*").alias("n")).collect()}
+        totals_row = updates.where(F.col("dim") == "all").select(*additive).first()
         prev = snapshots.latest(_METRICS_SCHEMA, before=batch_id)
         prev_values = {r["metric"]: r["value"] for r in prev.collect()} if prev is not None else {}
-        totals = {m: prev_values.get(m, 0) + delta[m] for m in additive}
-        distinct_ids = prev_values.get("__distinct_ids", 0) + new_ids.count()
+        totals = {m: int(totals_row[m]) if totals_row is not None else prev_values.get(m, 0) for m in additive}
+        distinct_ids = prev_values.get("__distinct_ids", 0) + new_counts.get("id", 0)
         totals["__distinct_ids"] = distinct_ids
         totals["duplicate_work_order_ids"] = totals["rows"] - distinct_ids
-        totals["unique_asset_type_labels"] = prev_values.get("unique_asset_type_labels", 0) + new_types.count()
-        totals["unique_priority_labels"] = prev_values.get("unique_priority_labels", 0) + new_prios.count()
+        totals["unique_asset_type_labels"] = prev_values.get("unique_asset_type_labels", 0) + new_counts.get("asset_type", 0)
+        totals["unique_priority_labels"] = prev_values.get("unique_priority_labels", 0) + new_counts.get("priority", 0)
         rows = [(m, int(totals[m])) for m in [*profiling.QUALITY_METRICS, "__distinct_ids"]]
         snapshots.write(batch_id, spark.createDataFrame(rows, _METRICS_SCHEMA))
 
-    return _start(stream, checkpoint, process, trigger)
+    return _start(agg, checkpoint, process, trigger, mode="update")
 
 
 def read_quality_metrics(spark: SparkSession, output: str) -> DataFrame:
