@@ -290,17 +290,32 @@ def start_quality_monitor(
         snapshots = BatchLedger(spark, f"{output}/metrics")
         if snapshots.has(batch_id):
             return
-        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
-        new_counts = {r["dim"]: r["n"] for r in fresh.groupBy("dim").agg(F.count("*").alias("n")).collect()}
-        totals_row = updates.where(F.col("dim") == "all").select(*additive).first()
+        progress = BatchLedger(spark, f"{output}/_progress")
+        mark_schema = T.StructType([T.StructField("__last", updates.schema["__last"].dataType)])
+        mark = progress.read(mark_schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
+        first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
+        fresh = F.lit(True) if mark is None else first_arrival > F.struct(*[F.lit(mark[c]).alias(c) for c in order])
+        summary = {
+            r["dim"]: r
+            for r in updates.groupBy("dim")
+            .agg(F.count_if(fresh).alias("new"), F.max("__last").alias("last"), *[F.sum(c).alias(c) for c in additive])
+            .collect()
+        }
+        if summary:
+            progress.write(batch_id, spark.createDataFrame([(max(r["last"] for r in summary.values()),)], mark_schema))
         prev = snapshots.latest(_METRICS_SCHEMA, before=batch_id)
         prev_values = {r["metric"]: r["value"] for r in prev.collect()} if prev is not None else {}
-        totals = {m: int(totals_row[m]) if totals_row is not None else prev_values.get(m, 0) for m in additive}
-        distinct_ids = prev_values.get("__distinct_ids", 0) + new_counts.get("id", 0)
+        whole = summary.get("all")
+        totals = {m: int(whole[m]) if whole is not None else prev_values.get(m, 0) for m in additive}
+
+        def new(dim: str) -> int:
+            return int(summary[dim]["new"]) if dim in summary else 0
+
+        distinct_ids = prev_values.get("__distinct_ids", 0) + new("id")
         totals["__distinct_ids"] = distinct_ids
         totals["duplicate_work_order_ids"] = totals["rows"] - distinct_ids
-        totals["unique_asset_type_labels"] = prev_values.get("unique_asset_type_labels", 0) + new_counts.get("asset_type", 0)
-        totals["unique_priority_labels"] = prev_values.get("unique_priority_labels", 0) + new_counts.get("priority", 0)
+        totals["unique_asset_type_labels"] = prev_values.get("unique_asset_type_labels", 0) + new("asset_type")
+        totals["unique_priority_labels"] = prev_values.get("unique_priority_labels", 0) + new("priority")
         rows = [(m, int(totals[m])) for m in [*profiling.QUALITY_METRICS, "__distinct_ids"]]
         snapshots.write(batch_id, spark.createDataFrame(rows, _METRICS_SCHEMA))
 
