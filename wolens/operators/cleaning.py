@@ -244,6 +244,7 @@ def cleaning_change_counts(raw: DataFrame, order_by: Sequence[str | Column] = ("
     staged = staged.withColumns({c: F.when(~F.col(f"__nulled_{c}"), F.col(c)) for c in IMPUTED_COLUMNS})
     staged = staged.withColumn("__cond_filled", F.col("asset_condition").isNull())
     staged = staged.withColumn("asset_condition", F.coalesce("asset_condition", F.lit(presets.UNKNOWN_CONDITION)))
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     medians, overall = two_step_medians(staged, IMPUTED_COLUMNS, GROUP_KEYS)
     grouped = attach_group_medians(staged, medians, GROUP_KEYS)
     grouped = grouped.withColumns(
