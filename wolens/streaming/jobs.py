@@ -71,22 +71,40 @@ def _earliest_per_key(stream: DataFrame, key: str, order: Sequence[str], payload
     )
 
 
-def _first_arrivals_of_batch(spark: SparkSession, updates: DataFrame, batch_id: int, progress: BatchLedger, order: Sequence[str]) -> DataFrame:
-    """Emitted keys whose earliest row arrived in this micro-batch.
+def _high_water_mark(progress: BatchLedger, mark_type: T.DataType, batch_id: int):
+    """Latest arrival recorded by the batches before ``batch_id`` (None before the first)."""
+    schema = T.StructType([T.StructField("__last", mark_type)])
+    return progress.read(schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
 
-    The stream arrives in ``order``, so a key is new exactly when its earliest arrival is
-    later than every arrival of the earlier batches; that high-water mark is one row per
-    batch in ``progress``, so the check costs nothing that grows with history.
+
+def _is_new(first_arrival: Column, mark, order: Sequence[str]) -> Column:
+    if mark is None:
+        return F.lit(True)
+    return first_arrival > F.struct(*[F.lit(mark[c]).alias(c) for c in order])
+
+
+def _append_first_arrivals(
+    spark: SparkSession, updates: DataFrame, batch_id: int, output: str, order: Sequence[str], columns: Sequence[str], key: str
+) -> DataFrame:
+    """Append the keys first seen in this micro-batch to ``output`` and advance the high-water mark.
+
+    The stream arrives in ``order``, so an emitted key is new exactly when its earliest arrival
+    is later than the mark of the earlier batches. The new mark is the latest first arrival just
+    written (repeat keys' first arrivals lie under earlier marks), read back from the written
+    rows, so the batch's stateful plan runs once. Returns the rows stored for this batch.
     """
-    mark_schema = T.StructType([T.StructField("__last", updates.schema["__last"].dataType)])
-    marks = progress.read(mark_schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
-    first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
-    if marks is None:
-        fresh = updates
-    else:
-        fresh = updates.where(first_arrival > F.struct(*[F.lit(marks[c]).alias(c) for c in order]))
-    progress.write(batch_id, updates.agg(F.max("__last").alias("__last")))
-    return fresh
+    ledger = BatchLedger(spark, output)
+    progress = BatchLedger(spark, f"{output}/_progress")
+    mark_type = T.StructType([T.StructField(c, updates.schema["__first"].dataType[c].dataType) for c in order])
+    if not ledger.has(batch_id):
+        first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
+        fresh = updates.where(_is_new(first_arrival, _high_water_mark(progress, mark_type, batch_id), order))
+        ledger.write(batch_id, fresh.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in columns]))
+    stored = ledger.read_batch(batch_id, updates.select(
+        *[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in columns]).schema)
+    if not progress.has(batch_id):
+        progress.write(batch_id, stored.agg(F.max(F.struct(*[F.col(c) for c in order])).alias("__last")))
+    return stored
 
 
 def start_first_seen_dedup(
@@ -98,17 +116,14 @@ def start_first_seen_dedup(
     Seen keys live in Spark's checkpointed state store, and each micro-batch appends only its
     new first arrivals to ``output`` (replayed batches are skipped), so a restart neither
     repeats nor loses rows and a batch costs as much as its own rows. The stream must arrive
-    in ``order``, as a landing folder of arrival-ordered files does.
+    in ``order``, as a landing folder of arrival-ordered files does; ``columns`` must include
+    the ``order`` columns.
     """
     spark = stream.sparkSession
     cols = list(columns)
 
     def process(updates: DataFrame, batch_id: int) -> None:
-        ledger = BatchLedger(spark, output)
-        if ledger.has(batch_id):
-            return
-        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
-        ledger.write(batch_id, fresh.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in cols]))
+        _append_first_arrivals(spark, updates, batch_id, output, order, cols, key)
 
     agg = _earliest_per_key(stream, key, order, cols)
     return _start(agg, checkpoint, process, trigger, mode="update")
@@ -137,16 +152,11 @@ def start_priority_counts(
     labelled = stream.withColumn("priority", canonical_label("priority", presets.PRIORITY_LEVELS))
 
     def process(updates: DataFrame, batch_id: int) -> None:
+        firsts = _append_first_arrivals(spark, updates, batch_id, f"{output}/first_seen", order, [key, *order, "priority"], key)
         snapshots = BatchLedger(spark, f"{output}/counts")
         if snapshots.has(batch_id):
             return
-        fresh = _first_arrivals_of_batch(spark, updates, batch_id, BatchLedger(spark, f"{output}/_progress"), order)
-        delta = (
-            fresh.select(F.col("__first.priority").alias("priority"))
-            .where(F.col("priority").isNotNull())
-            .groupBy("priority")
-            .agg(F.count("*").alias("work_orders"))
-        )
+        delta = firsts.where(F.col("priority").isNotNull()).groupBy("priority").agg(F.count("*").alias("work_orders"))
         snapshots.write(batch_id, _add_counts(snapshots.latest(counts_schema, before=batch_id), delta, ["priority"], ["work_orders"]))
 
     agg = _earliest_per_key(labelled, key, order, [key, "priority"])

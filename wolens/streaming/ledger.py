@@ -63,6 +63,11 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_batch(self, batch_id: int, schema) -> DataFrame | None:
+        """Rows of one committed batch, or None when it is not committed."""
+        attempt = self._committed_attempt(self._path(f"{self.root}/batch={batch_id:012d}"))
+        return None if attempt is None else self.spark.read.schema(schema).parquet(attempt)
+
     def latest(self, schema, before: int | None = None) -> DataFrame | None:
         """Rows of the newest committed batch (before ``before`` when given), or None."""
         batches = {b: p for b, p in self.committed_batches().items() if before is None or b < before}
