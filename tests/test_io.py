@@ -201,3 +201,28 @@ def test_upsert_inserts_new_keys_only_and_rerun_is_noop(spark):
     assert ingest.upsert_new_keys(new, store) == 0
     got = {r.work_order_id: (r.row_id, r.priority) for r in ingest.stored_rows(spark, store).collect()}
     assert got == {"A": (1, "Low"), None: (2, "Low"), "B": (11, "Medium")}
+
+
+def test_ingest_feed_writes_every_layer_and_reruns_cleanly(spark):
+    t0 = dt.datetime(2024, 3, 1, 8, 0)
+    second = GOOD.replace("WO-1", "WO-2").replace(",Low", ",HIGH ")
+    rows = [
+        ("a.csv", 1, feed.HEADER, t0),
+        ("a.csv", 2, GOOD, t0),
+        ("a.csv", 3, "WO-5,PROP-1", t0),
+        ("a.csv", 4, second, t0),
+        ("a.csv", 5, GOOD.replace(",Low", ",Medium"), t0),
+    ]
+    landed = spark.createDataFrame(rows, "file_name string, line_no int, line string, landed_at timestamp")
+    target = os.path.join(tempfile.mkdtemp(prefix="wolens-test-"), "ingest")
+    for _ in range(2):
+        out = ingest.ingest_feed(landed, target)
+        got = {r.work_order_id: (r.line_no, r.priority) for r in out.collect()}
+        assert got == {"WO-1": (2, "Low"), "WO-2": (4, "High")}
+        quarantined = versioned.read_current(spark, f"{target}/quarantine")
+        assert [(r.line_no, r.line) for r in quarantined.collect()] == [(3, "WO-5,PROP-1")]
+        quality = {(r.stage, r.metric): r.value for r in versioned.read_current(spark, f"{target}/quality").collect()}
+        assert quality[("parsed", "rows")] == 3 and quality[("processed", "rows")] == 2
+        assert quality[("parsed", "duplicate_work_order_ids")] == 1 and quality[("processed", "duplicate_work_order_ids")] == 0
+        assert versioned.read_current(spark, f"{target}/parsed").count() == 4
+    assert versioned.published_versions(spark, f"{target}/processed") == ["v-00000001", "v-00000002"]

@@ -5,7 +5,8 @@
     python -m wolens run clean_work_orders /data/work_orders --output /data/processed/clean --format parquet
 
 Jobs are the functions of :mod:`wolens.plans` that take ``(spark, root)``. Without
-``--output`` the result is printed; with it, the result is written (replacing the folder).
+``--output`` the result is printed; with it, the result is written to that folder, which
+must not exist yet.
 The session comes from ``spark-submit``/the environment when one is active, else a local one.
 """
 
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("root", help="folder holding work_order_rows, asset_register and work_order_feed parquet tables")
-    run.add_argument("--output", help="write the result here instead of printing it")
+    run.add_argument("--output", help="write the result to this new folder instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--rows", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
@@ -61,9 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.output is None:
         result.show(args.rows, truncate=False)
     elif args.format == "csv":
-        csv_write(result, args.output)
+        csv_write(result, args.output, mode="errorifexists")
     else:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -49,27 +49,28 @@ def feed_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def ingest_feed(landed: DataFrame, target: str) -> DataFrame:
     """Parse landed export lines into the processed work-order table under ``target``.
 
-    Writes, replacing earlier runs: ``parsed`` (typed data lines of each file's first
-    landing, the staging layer every later step reads), ``quarantine`` (bad lines with their
-    text), ``processed`` (good lines ordered by landing, file and line, cleaned like the
-    loaded table, one row per work order, with the file and line of the kept row) and
-    ``quality`` (quality snapshots of the parsed rows and of the result). Returns the stored
-    processed table.
+    Each run publishes a new version (see :mod:`wolens.sources.versioned`) of four tables,
+    which replaces the previous run's for readers without deleting anything: ``parsed`` (typed
+    data lines of each file's first landing, the staging layer every later step reads),
+    ``quarantine`` (bad lines with their text), ``processed`` (good lines ordered by landing,
+    file and line, cleaned like the loaded table, one row per work order, with the file and
+    line of the kept row) and ``quality`` (quality snapshots of the parsed rows and of the
+    result). Returns the stored processed table.
     """
     spark = landed.sparkSession
-    feed.parse_lines(feed.earliest_deliveries(landed)).write.mode("overwrite").parquet(f"{target}/parsed")
-    parsed = spark.read.parquet(f"{target}/parsed")
-    parsed.where(~F.col("is_valid")).select("file_name", "line_no", "landed_at", "line").write.mode("overwrite").parquet(
-        f"{target}/quarantine"
+    versioned.write_new_version(feed.parse_lines(feed.earliest_deliveries(landed)), f"{target}/parsed")
+    parsed = versioned.read_current(spark, f"{target}/parsed")
+    versioned.write_new_version(
+        parsed.where(~F.col("is_valid")).select("file_name", "line_no", "landed_at", "line"), f"{target}/quarantine"
     )
     good = parsed.where(F.col("is_valid")).select("file_name", "line_no", "landed_at", *WORK_ORDER_COLUMNS)
     processed = cleaning.clean_work_orders(good, order_by=FEED_ORDER).select(*WORK_ORDER_COLUMNS, "file_name", "line_no")
-    processed.write.mode("overwrite").parquet(f"{target}/processed")
-    stored = spark.read.parquet(f"{target}/processed")
+    versioned.write_new_version(processed, f"{target}/processed")
+    stored = versioned.read_current(spark, f"{target}/processed")
     quality = profiling.quality_snapshot(good).withColumn("stage", F.lit("parsed")).unionByName(
         profiling.quality_snapshot(stored).withColumn("stage", F.lit("processed"))
     )
-    quality.select("stage", "metric", "value").write.mode("overwrite").parquet(f"{target}/quality")
+    versioned.write_new_version(quality.select("stage", "metric", "value"), f"{target}/quality")
     return stored
 
 
@@ -153,7 +154,7 @@ def upsert_new_keys(
         keys = current.select(F.col(key).alias("__stored_key")).distinct()
         first = first.join(keys, _key_match(key, "__stored_key"), "left_anti")
     staged = f"{store}/_staging-{uuid.uuid4().hex}"
-    first.write.mode("overwrite").parquet(staged)
+    first.write.mode("errorifexists").parquet(staged)
     inserted = spark.read.parquet(staged)
     n = inserted.count()
     if n:
