@@ -186,7 +186,7 @@ def feature_manifest() -> dict:
 
 
 def save_model(model: PipelineModel, spark, path: str) -> None:
-    """Store the fitted pipeline and, beside it, its feature manifest as one JSON line."""
-    model.write().overwrite().save(f"{path}/pipeline")
+    """Store the fitted pipeline and, beside it, its feature manifest as one JSON line (``path`` must be new)."""
+    model.write().save(f"{path}/pipeline")
     manifest = spark.createDataFrame([(json.dumps(feature_manifest()),)], "manifest string")
-    manifest.coalesce(1).write.mode("overwrite").text(f"{path}/features")
+    manifest.coalesce(1).write.mode("errorifexists").text(f"{path}/features")
