@@ -57,3 +57,18 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = _plan(df)
     assert "ReadSchema: struct<asset_type:string,priority:string>" in plan
     assert "PushedFilters: [IsNotNull(priority), EqualTo(priority,Low)]" in plan
+
+
+def test_skew_safe_join_keeps_every_fact(spark):
+    from wolens.operators.assets import hot_keys, skew_safe_left_join
+
+    keys = ["hot"] * 50 + [f"k{i}" for i in range(40)] + [None] * 5 + ["missing"] * 5
+    facts = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row_id long, asset_id string")
+    dim = spark.createDataFrame([("hot", 1), *[(f"k{i}", i) for i in range(40)]], "dim_key string, v int")
+    assert hot_keys(facts, "asset_id", 0.1) == ["hot"]
+    out = skew_safe_left_join(facts, dim, "asset_id", "dim_key", 0.1)
+    got = {r.row_id: r.v for r in out.collect()}
+    assert len(got) == 100
+    assert all(got[i] == 1 for i in range(50))
+    assert all(got[50 + i] == i for i in range(40))
+    assert all(got[i] is None for i in range(90, 100))

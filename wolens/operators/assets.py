@@ -1,9 +1,10 @@
 """Work orders against the asset register: enrichment, orphans, disagreements, ages and bands.
 
-The register is many times smaller than the work orders but grows with them, so no side is
-broadcast by hint: adaptive execution broadcasts it when its runtime size allows and splits
-the catch-all asset's skewed partition otherwise. Where only counts are needed, work orders
-are aggregated per asset before the join.
+The register is many times smaller than the work orders but grows with them, so it is never
+broadcast whole by hint. Work orders of hot assets (such as a catch-all asset) are joined
+map-side to a broadcast of just those few register rows; the rest use a regular join that
+adaptive execution broadcasts or splits from runtime sizes. Where only counts are needed,
+work orders are aggregated per asset before the join.
 """
 
 from __future__ import annotations
@@ -17,8 +18,42 @@ from wolens import presets
 from wolens.functions import canonical_label, nan_to_null, round_half_even
 
 
+# A key holding more than this share of the rows is joined map-side (at most 1 / share keys).
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Non-null keys holding more than ``share`` of the rows; at most ``1 / share`` of them.
+
+    One grouped count with map-side combine; only the few hot keys reach the driver.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("__n"))
+    total = df.agg(F.count("*")).scalar()
+    return [r[0] for r in counts.where(F.col("__n") > total * F.lit(share)).select(key).collect()]
+
+
+def skew_safe_left_join(facts: DataFrame, dim: DataFrame, key: str, dim_key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Left join of facts to a dimension that is unique on ``dim_key``, safe for hot keys.
+
+    Facts of hot keys are joined to a broadcast of just their dimension rows (at most
+    ``1 / share`` rows), so no task receives a hot key's rows; all other facts use the
+    regular join, which adaptive execution may still broadcast or split.
+    """
+    cond = F.col(key) == F.col(dim_key)
+    hot = hot_keys(facts, key, share)
+    if not hot:
+        return facts.join(dim, cond, "left")
+    is_hot = F.col(key).isin(hot)
+    hot_part = facts.where(is_hot).join(F.broadcast(dim.where(F.col(dim_key).isin(hot))), cond, "left")
+    cold_part = facts.where(~is_hot | F.col(key).isNull()).join(dim, cond, "left")
+    return hot_part.unionByName(cold_part)
+
+
 def enrich_with_assets(facts: DataFrame, assets: DataFrame, key: str = "asset_id") -> DataFrame:
-    """Copy register attributes onto each work order (many to one); unmatched orders keep nulls."""
+    """Copy register attributes onto each work order (many to one); unmatched orders keep nulls.
+
+    Assets holding a large share of the work orders (a catch-all asset) are joined map-side.
+    """
     reg = assets.select(
         F.col(key).alias("__reg_key"),
         F.lit(True).alias("in_register"),
@@ -28,7 +63,7 @@ def enrich_with_assets(facts: DataFrame, assets: DataFrame, key: str = "asset_id
         F.col("asset_condition").alias("reg_asset_condition"),
         F.col("asset_criticality").alias("reg_asset_criticality"),
     )
-    joined = facts.join(reg, F.col(key) == F.col("__reg_key"), "left").drop("__reg_key")
+    joined = skew_safe_left_join(facts, reg, key, "__reg_key").drop("__reg_key")
     return joined.withColumn("in_register", F.coalesce("in_register", F.lit(False)))
 
 
