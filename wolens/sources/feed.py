@@ -114,12 +114,15 @@ def parse_lines(feed: DataFrame) -> DataFrame:
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
     """Each file at its earliest landing only, with whole repeated rows counted once.
 
-    The first landing per file is a small aggregate (one row per file) joined back; copies
-    are removed by a shuffle on (file_name, landed_at, line_no), which is nearly unique.
+    The first landing per file is a small aggregate (one row per file) joined back, with the
+    lines of very large files joined map-side; copies are removed by a shuffle on
+    (file_name, landed_at, line_no), which is nearly unique.
     """
-    first = feed.groupBy("file_name").agg(F.min("landed_at").alias("__first"))
-    kept = feed.join(first, (feed["file_name"] == first["file_name"]) & (feed["landed_at"] == first["__first"]), "left_semi")
-    return kept.dropDuplicates(["file_name", "landed_at", "line_no"])
+    from wolens.operators.assets import skew_safe_left_join
+
+    first = feed.groupBy("file_name").agg(F.min("landed_at").alias("__first")).withColumnRenamed("file_name", "__file")
+    kept = skew_safe_left_join(feed, first, "file_name", "__file").where(F.col("landed_at") == F.col("__first"))
+    return kept.drop("__file", "__first").dropDuplicates(["file_name", "landed_at", "line_no"])
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
