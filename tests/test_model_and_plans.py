@@ -59,9 +59,12 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "PushedFilters: [IsNotNull(priority), EqualTo(priority,Low)]" in plan
 
 
-def test_skew_safe_join_keeps_every_fact(spark):
+def test_skew_safe_join_keeps_every_fact(spark, monkeypatch):
+    from wolens.operators import assets
     from wolens.operators.assets import hot_keys, skew_safe_left_join
 
+    monkeypatch.setattr(assets, "BROADCAST_DIM_ROWS", 0)
+
     keys = ["hot"] * 50 + [f"k{i}" for i in range(40)] + [None] * 5 + ["missing"] * 5
     facts = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row_id long, asset_id string")
     dim = spark.createDataFrame([("hot", 1), *[(f"k{i}", i) for i in range(40)]], "dim_key string, v int")
@@ -72,3 +75,6 @@ def test_skew_safe_join_keeps_every_fact(spark):
     assert all(got[i] == 1 for i in range(50))
     assert all(got[50 + i] == i for i in range(40))
     assert all(got[i] is None for i in range(90, 100))
+    monkeypatch.setattr(assets, "BROADCAST_DIM_ROWS", 1000)
+    small = {r.row_id: r.v for r in skew_safe_left_join(facts, dim, "asset_id", "dim_key", 0.1).collect()}
+    assert small == got

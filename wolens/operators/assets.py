@@ -20,6 +20,8 @@ from wolens.functions import canonical_label, nan_to_null, round_half_even
 
 # A key holding more than this share of the rows is joined map-side (at most 1 / share keys).
 HOT_KEY_SHARE = 0.01
+# A dimension up to this many rows is broadcast whole (its size checked by a count first).
+BROADCAST_DIM_ROWS = 200_000
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
@@ -35,11 +37,14 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
 def skew_safe_left_join(facts: DataFrame, dim: DataFrame, key: str, dim_key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
     """Left join of facts to a dimension that is unique on ``dim_key``, safe for hot keys.
 
-    Facts of hot keys are joined to a broadcast of just their dimension rows (at most
-    ``1 / share`` rows), so no task receives a hot key's rows; all other facts use the
-    regular join, which adaptive execution may still broadcast or split.
+    A dimension that a count shows to be small is broadcast whole. Beyond that, facts of hot
+    keys are joined to a broadcast of just their dimension rows (at most ``1 / share`` rows),
+    so no task receives a hot key's rows; all other facts use the regular shuffle join, which
+    adaptive execution may still split.
     """
     cond = F.col(key) == F.col(dim_key)
+    if dim.count() <= BROADCAST_DIM_ROWS:
+        return facts.join(F.broadcast(dim), cond, "left")
     hot = hot_keys(facts, key, share)
     if not hot:
         return facts.join(dim, cond, "left")
