@@ -195,3 +195,43 @@ def test_quality_snapshot_counts(spark):
         "resolution_hours_over_240": 1,
         "repair_cost_over_25000": 1,
     }
+
+
+def test_duplicate_conflicts_versions(spark):
+    import datetime as dt
+
+    t = dt.datetime(2024, 5, 1, 12, 0)
+    df = work_orders(
+        spark,
+        [
+            {"work_order_id": "A", "asset_age_years": math.nan, "asset_condition": None, "received_at": t},
+            {"work_order_id": "A", "asset_age_years": math.nan, "asset_condition": None, "received_at": t - dt.timedelta(hours=1)},
+            {"work_order_id": "B", "priority": "Low"},
+            {"work_order_id": "B", "priority": "High"},
+            {"work_order_id": "B", "priority": "Low"},
+            {"work_order_id": "C"},
+            {"work_order_id": None},
+            {"work_order_id": None},
+        ],
+    )
+    got = {r.work_order_id: (r.rows, r.versions, r.first_row_id, r.last_row_id) for r in profiling.duplicate_conflicts(df).collect()}
+    assert got == {"A": (2, 1, 1, 2), "B": (3, 2, 3, 5)}
+    first = {r.work_order_id: r.first_received_at for r in profiling.duplicate_conflicts(df).collect()}
+    assert first["A"] == t - dt.timedelta(hours=1)
+
+
+def test_missingness_by_group_keeps_null_group(spark):
+    df = work_orders(
+        spark,
+        [
+            {"asset_type": None, "asset_condition": None},
+            {"asset_type": None, "estimated_repair_cost": math.nan},
+            {"asset_type": "HVAC", "priority": None, "days_since_last_service": None},
+        ],
+    )
+    got = {(r.group_column, r.group_value): (r.rows, r.missing_condition, r.missing_service_days, r.missing_cost)
+           for r in profiling.missingness_by_group(df).collect()}
+    assert got[("asset_type", None)] == (2, 1, 0, 1)
+    assert got[("asset_type", "HVAC")] == (1, 0, 1, 0)
+    assert got[("priority", None)] == (1, 0, 1, 0)
+    assert got[("priority", "Medium")] == (2, 1, 0, 1)
