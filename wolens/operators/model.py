@@ -149,7 +149,7 @@ def build_pipeline(weight_col: str) -> Pipeline:
         VectorAssembler(inputCols=cat_vec + ["__numeric_scaled"], outputCol="features", handleInvalid="keep"),
         LogisticRegression(
             featuresCol="features", labelCol="label_index", weightCol=weight_col, family="multinomial",
-            maxIter=60, regParam=1e-4, elasticNetParam=0.0,
+            maxIter=40, regParam=1e-4, elasticNetParam=0.0,
         ),
     ]
     return Pipeline(stages=stages)
@@ -169,8 +169,11 @@ def train_priority_model(clean: DataFrame, seed: int = 42, levels: Sequence[str]
     freq = train.groupBy("label_index").agg(F.count("*").alias("__n"))
     total = train.agg(F.count("*")).scalar()
     weights = freq.select("label_index", (total / (F.lit(float(len(levels))) * F.col("__n"))).alias("__w"))
-    weighted = train.join(F.broadcast(weights), "label_index")
-    model = build_pipeline("__w").fit(weighted)
+    weighted = train.join(F.broadcast(weights), "label_index").persist()
+    try:
+        model = build_pipeline("__w").fit(weighted)
+    finally:
+        weighted.unpersist()
     return model, train, test
 
 
