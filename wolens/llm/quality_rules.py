@@ -18,7 +18,7 @@ from wolens.sources.tables import read_table
 SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 MIN_WORDS = 50
 
 
@@ -85,9 +85,9 @@ def rules(text: Column, measures: Column) -> dict[str, Column]:
     }
 
 
-def order_rules(docs: DataFrame, failures: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules' names by rejected rows per second on ``sample_rows`` rows, best first."""
-    sample = docs.limit(sample_rows).cache()
+def order_rules(sample: DataFrame, failures: Mapping[str, Column]) -> list[str]:
+    """The rules' names by rejected rows of ``sample`` per second, best first."""
+    sample = sample.cache()
     sample.count()
     worth = {}
     for name, fails in failures.items():
@@ -98,6 +98,25 @@ def order_rules(docs: DataFrame, failures: Mapping[str, Column], sample_rows: in
     return sorted(failures, key=lambda name: -worth[name])
 
 
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with a struct ``verdict`` of the five measures of ``text``; null counts as empty."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # The words are bound once: named as a column, the optimizer could split the text again for each of them.
+    return docs.withColumn(
+        "verdict",
+        with_value(
+            words(text),
+            lambda found: F.struct(
+                F.size(found).cast("long").alias("n_words"),
+                F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
+                chars_of(text, SYMBOLS).cast("long").alias("n_symbols"),
+                repeated_lines(text).cast("long").alias("n_dup_lines"),
+                words_in_repeats(found).cast("long").alias("n_repeat_words"),
+            ),
+        ),
+    )
+
+
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``docs`` with a struct ``verdict``: five measures of ``text``, ``base_failed`` and ``kept``.
 
@@ -105,23 +124,16 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     replaced. Rows are judged one by one, so repeated rows get equal verdicts.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    # The words are bound once: named as a column, the optimizer could split the text again for each of them.
-    measured = docs.withColumn(
-        "verdict",
-        with_value(words(text), lambda found: F.struct(
-            F.size(found).cast("long").alias("n_words"),
-            F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
-            chars_of(text, SYMBOLS).cast("long").alias("n_symbols"),
-            repeated_lines(text).cast("long").alias("n_dup_lines"),
-            words_in_repeats(found).cast("long").alias("n_repeat_words"),
-        )),
-    )
     measures = F.col("verdict")
     failures = rules(text, measures)
     failed = base_failure(measures)
+    # take() reads as few partitions as it needs; the sample decides the rules' order alone.
+    texts = docs.select(F.col("text").cast("string")).take(sample_rows)
+    sample = measure(docs.sparkSession.createDataFrame(texts, "text string")).filter(~failed)
     kept = F.when(failed, False)
-    for name in order_rules(measured.select("text", "verdict").filter(~failed), failures, sample_rows):
+    for name in order_rules(sample, failures):
         kept = kept.when(failures[name], False)
+    measured = measure(docs)
     return measured.withColumn("verdict", F.struct("verdict.*", failed.alias("base_failed"), kept.otherwise(True).alias("kept")))
 
 
