@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import gc
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ import pyarrow as pa
 SEPARATE = re.compile(r"(?<=\S)(?=\s\S)")
 UNUSUAL = re.compile(r"\s\s|\0")
 PUNCTUATED = re.compile(r"(.*[^\W_])([.,;:!?]+)", re.DOTALL)
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -47,6 +48,10 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        parts = json.loads(tokenizer)
+        steps = (parts["normalizer"] or {}).get("normalizers", [])
+        # Such a tokenizer drops white space and case, so words count as equal without them.
+        self.folds = any(s["type"] == "Lowercase" for s in steps) and any(s.get("pattern") == {"Regex": r"\s+"} for s in steps)
         self.kept = kept
         self.ids: dict[str, bytes] = {}
 
@@ -70,7 +75,11 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
-        split = [words_of(t or "") for t in texts.to_pylist()]
+        if self.folds:
+            # Only A-Z are lower-cased here; the tokenizer sees to the rest.
+            split = [t.lower().replace(b"\n", b" ").decode().split(" ") for t in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
+        else:
+            split = [words_of(t or "") for t in texts.to_pylist()]
         words = set().union(*split)
         if not self.ids.keys() >= words:
             self._learn(words)
