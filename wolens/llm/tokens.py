@@ -8,16 +8,15 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 
 # Between a character and a single white-space character that another one follows, both tokenizer
 # kinds end a piece (a space joins the word after it, or is dropped), so the parts encode alone.
 SEPARATE = re.compile(r"(?<=\S)(?=\s\S)")
-UNUSUAL = re.compile(r"\s\s|\0")
-PUNCTUATED = re.compile(r"(.*[^\W_])([.,;:!?]+)", re.DOTALL)
-KEPT_WORDS = 1_500_000
+STOPS = ".,;:!?"
+KEPT_WORDS = 750_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -30,8 +29,8 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 
 
 def words_of(text: str) -> list[str]:
-    """``text`` in parts that can be encoded one by one; joined, they are ``text``."""
-    if UNUSUAL.search(text):
+    """``text`` cut before each space and line break, at once but wrong inside longer white space."""
+    if "\0" in text:
         return SEPARATE.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
@@ -39,8 +38,8 @@ def words_of(text: str) -> list[str]:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; special tokens' names are ordinary text.
 
-    Words repeat far more than texts do, so a worker keeps the ids of up to ``kept`` words over all
-    its tasks and starts anew when that many are kept.
+    Words repeat far more than texts do, so a worker keeps the ids of words over all its tasks: up
+    to ``kept`` recent ones, and as many older ones that become recent again when they are used.
     """
 
     def __init__(self, tokenizer: str, kept: int = KEPT_WORDS):
@@ -54,6 +53,7 @@ class TextEncoder:
         self.folds = any(s["type"] == "Lowercase" for s in steps) and any(s.get("pattern") == {"Regex": r"\s+"} for s in steps)
         self.kept = kept
         self.ids: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @staticmethod
     @functools.lru_cache(maxsize=2)
@@ -65,13 +65,22 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.ids) + len(words) > self.kept:
-            self.ids.clear()
+            self.ids, self.older = {}, self.ids
         new = words.difference(self.ids)
-        punctuated = {w: m.groups() for w in new if (m := PUNCTUATED.fullmatch(w))}
-        parts = list(new.difference(punctuated).union(*punctuated.values()).difference(self.ids))
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.ids.update(zip(parts, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
-        self.ids.update((w, self.ids[word] + self.ids[end]) for w, (word, end) in punctuated.items())
+        known = new.intersection(self.older)
+        self.ids.update((w, self.older[w]) for w in known)
+        parts, punctuated = set(), []
+        for w in new.difference(known):
+            word = w.rstrip(STOPS)
+            if len(word) < len(w) and word[-1:].isalnum():  # its stops are a piece of their own
+                punctuated.append((w, word, w[len(word) :]))
+                parts.update(punctuated[-1][1:])
+            else:
+                parts.add(w)
+        todo = list(parts.difference(self.ids))
+        encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
+        self.ids.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(todo, encoded))
+        self.ids.update((w, self.ids[word] + self.ids[end]) for w, word, end in punctuated)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
@@ -79,7 +88,11 @@ class TextEncoder:
             # Only A-Z are lower-cased here; the tokenizer sees to the rest.
             split = [t.lower().replace(b"\n", b" ").decode().split(" ") for t in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
         else:
-            split = [words_of(t or "") for t in texts.to_pylist()]
+            whole = [t or "" for t in texts.to_pylist()]
+            split = [words_of(t) for t in whole]
+            # A part of nothing but white space shows that a longer run of it may have been cut inside.
+            if blank := {w for w in set().union(*split) if w.isspace()}:
+                split = [parts if blank.isdisjoint(parts) else SEPARATE.split(t) for t, parts in zip(whole, split)]
         words = set().union(*split)
         if not self.ids.keys() >= words:
             self._learn(words)
