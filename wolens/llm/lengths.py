@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wolens.llm.tables import arrow_texts, map_batches
+from wolens.llm.tables import arrow_texts, map_batches, materialize
 from wolens.llm.tokens import TextEncoder, tokenizer_json
 from wolens.sources.tables import read_table
 
@@ -64,4 +64,5 @@ def limit_report(histogram: DataFrame) -> DataFrame:
 
 def context_limits(spark: SparkSession, root: str) -> DataFrame:
     """Token totals of all documents under every context limit that some document just fits."""
-    return limit_report(length_histogram(read_table(spark, root, "documents"), tokenizer_json("byte_bpe_50k.json")))
+    histogram = length_histogram(read_table(spark, root, "documents"), tokenizer_json("byte_bpe_50k.json"))
+    return limit_report(materialize(histogram, "length-histogram"))  # read twice, so encode once
