@@ -126,6 +126,24 @@ def test_parse_lines_matches_brute_force(spark):
     assert [got[i].is_valid for i in (2, 3, 4)] == [True, True, True]
 
 
+def test_typed_fields_with_a_trailing_line_break_are_invalid(spark):
+    """Corrupted on purpose for the test: one typed field of a good line at a time."""
+    good = {"work_order_id": "WO-1", "created_date": "2024-05-01", "previous_failures_12m": "2", "safety_related": "True", "estimated_repair_cost": "12.5"}
+    bad = [
+        {},
+        {"safety_related": '"True\n"'},
+        {"previous_failures_12m": '"2\n"'},
+        {"created_date": '"2024-05-01\n"'},
+        {"estimated_repair_cost": '"12.5\n"'},
+        {"estimated_repair_cost": "1e400"},  # beyond the range of a double: not a number that can be stored
+    ]
+    lines = [",".join((good | change).get(name, "") for name, _ in WORK_ORDER_FIELDS) for change in bad]
+    landed = dt.datetime(2024, 3, 1, 8, 0)
+    df = spark.createDataFrame([("f.csv", i + 2, line, landed) for i, line in enumerate(lines)], "file_name string, line_no int, line string, landed_at timestamp")
+    got = {r.line_no: r.is_valid for r in feed.parse_lines(df).collect()}
+    assert [got[i + 2] for i in range(len(lines))] == [True, False, False, False, False, False]
+
+
 def test_file_audit_and_quarantine(spark):
     t0, t1 = dt.datetime(2024, 3, 1, 8, 0), dt.datetime(2024, 4, 1, 8, 0)
     rows = [

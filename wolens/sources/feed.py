@@ -24,11 +24,12 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
 _FIELD_AFTER_COMMA = f",({_FIELD})"
 _WELL_FORMED = f"^(?:,(?:{_FIELD}))++$"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
-_NAN = r"^(?i)nan$"
-_BOOLEAN = r"^(?i)(?:true|false)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z, not $: that also matches before a line break at the end of a quoted field.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_NAN = r"^(?i)nan\z"
+_BOOLEAN = r"^(?i)(?:true|false)\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def line_text(line: str | Column = "line") -> Column:
@@ -63,7 +64,7 @@ def _parses(field: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return field.rlike(_INTEGER) & field.try_cast("bigint").isNotNull()
     if isinstance(dtype, T.DoubleType):
-        return field.rlike(_NAN) | (field.rlike(_DECIMAL) & field.try_cast("double").isNotNull())
+        return field.rlike(_NAN) | (field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf")))
     if isinstance(dtype, T.BooleanType):
         return field.rlike(_BOOLEAN)
     raise TypeError(f"unsupported column type {dtype}")
