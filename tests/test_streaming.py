@@ -62,6 +62,18 @@ def test_first_seen_dedup_with_restart(spark):
     assert jobs.read_first_seen(spark, f"{area}/out", schema).count() == 4
 
 
+def test_keys_that_land_out_of_order_are_kept(spark):
+    area = tempfile.mkdtemp(prefix="wolens-test-")
+    rows = _arrivals(spark)
+    _land(rows, f"{area}/landing", [[7, 8], [4, 5, 6], [1, 2, 3]])
+    jobs.run_to_end(jobs.start_first_seen_dedup(_stream(spark, f"{area}/landing"), f"{area}/out", f"{area}/ckpt"))
+    schema = rows.select(*jobs.FIRST_SEEN_COLUMNS).schema
+    got = {(r.row_id, r.work_order_id) for r in jobs.read_first_seen(spark, f"{area}/out", schema).collect()}
+    assert got == {(1, "A"), (3, "B"), (4, None), (7, "C")}
+    jobs.run_to_end(jobs.start_priority_counts(_stream(spark, f"{area}/landing"), f"{area}/prio", f"{area}/ckpt1"))
+    assert {r.priority: r.work_orders for r in jobs.read_priority_counts(spark, f"{area}/prio").collect()} == {"Low": 1, "Medium": 2, "Urgent": 1}
+
+
 def test_replayed_batch_is_not_written_twice(spark):
     area = tempfile.mkdtemp(prefix="wolens-test-")
     ledger = BatchLedger(spark, f"{area}/ledger")
@@ -75,7 +87,7 @@ def test_priority_counts_and_daily_intake(spark):
     rows = _arrivals(spark)
     _land(rows, f"{area}/landing", [[1, 2, 3], [4, 5], [6, 7, 8]])
     jobs.run_to_end(jobs.start_priority_counts(_stream(spark, f"{area}/landing"), f"{area}/prio", f"{area}/ckpt1"))
-    counts = jobs.read_latest_snapshot(spark, f"{area}/prio/counts", T.StructType([T.StructField("priority", T.StringType()), T.StructField("work_orders", T.LongType())]))
+    counts = jobs.read_priority_counts(spark, f"{area}/prio")
     assert {r.priority: r.work_orders for r in counts.collect()} == {"Low": 1, "Medium": 2, "Urgent": 1}
     jobs.run_to_end(jobs.start_daily_intake(_stream(spark, f"{area}/landing"), f"{area}/daily", f"{area}/ckpt2"))
     schema = T.StructType([T.StructField("created_date", T.DateType()), T.StructField("rows", T.LongType()), T.StructField("safety_related_rows", T.LongType())])

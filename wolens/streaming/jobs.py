@@ -71,96 +71,52 @@ def _earliest_per_key(stream: DataFrame, key: str, order: Sequence[str], payload
     )
 
 
-def _high_water_mark(progress: BatchLedger, mark_type: T.DataType, batch_id: int):
-    """Latest arrival recorded by the batches before ``batch_id`` (None before the first)."""
-    schema = T.StructType([T.StructField("__last", mark_type)])
-    return progress.read(schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
-
-
-def _is_new(first_arrival: Column, mark, order: Sequence[str]) -> Column:
-    if mark is None:
-        return F.lit(True)
-    return first_arrival > F.struct(*[F.lit(mark[c]).alias(c) for c in order])
-
+def _start_first_rows(stream: DataFrame, output: str, checkpoint: str, key: str, order: Sequence[str], columns: Sequence[str], trigger: dict | None) -> StreamingQuery:
+    """Each micro-batch stores the earliest row so far of every key that it touched, new or not."""
+    spark = stream.sparkSession
 
-def _append_first_arrivals(
-    spark: SparkSession, updates: DataFrame, batch_id: int, output: str, order: Sequence[str], columns: Sequence[str], key: str
-) -> DataFrame:
-    """Append the keys first seen in this micro-batch to ``output`` and advance the high-water mark.
+    def process(updates: DataFrame, batch_id: int) -> None:
+        BatchLedger(spark, output).write(batch_id, updates.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in columns]))
 
-    The stream arrives in ``order``, so an emitted key is new exactly when its earliest arrival
-    is later than the mark of the earlier batches. The new mark is the latest first arrival just
-    written (repeat keys' first arrivals lie under earlier marks), read back from the written
-    rows, so the batch's stateful plan runs once. Returns the rows stored for this batch.
-    """
-    ledger = BatchLedger(spark, output)
-    progress = BatchLedger(spark, f"{output}/_progress")
-    mark_type = T.StructType([T.StructField(c, updates.schema["__first"].dataType[c].dataType) for c in order])
-    if not ledger.has(batch_id):
-        first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
-        fresh = updates.where(_is_new(first_arrival, _high_water_mark(progress, mark_type, batch_id), order))
-        ledger.write(batch_id, fresh.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in columns]))
-    stored = ledger.read_batch(batch_id, updates.select(
-        *[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in columns]).schema)
-    if not progress.has(batch_id):
-        progress.write(batch_id, stored.agg(F.max(F.struct(*[F.col(c) for c in order])).alias("__last")))
-    return stored
+    return _start(_earliest_per_key(stream, key, order, columns), checkpoint, process, trigger, mode="update")
 
 
 def start_first_seen_dedup(
     stream: DataFrame, output: str, checkpoint: str, key: str = "work_order_id", order: Sequence[str] = ARRIVAL_ORDER,
     columns: Sequence[str] = FIRST_SEEN_COLUMNS, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Pass on each key the first time it arrives; later arrivals are dropped however late they come.
+    """Pass on each key's first row by ``order``; later ones are dropped however late they come.
 
-    Seen keys live in Spark's checkpointed state store, and each micro-batch appends only its
-    new first arrivals to ``output`` (replayed batches are skipped), so a restart neither
-    repeats nor loses rows and a batch costs as much as its own rows. The stream must arrive
-    in ``order``, as a landing folder of arrival-ordered files does; ``columns`` must include
-    the ``order`` columns.
+    Files may land in any order: a row that turns out to be earlier than the one stored takes its
+    place in :func:`read_first_seen`. Seen keys live in Spark's checkpointed state store, and
+    replayed batches are skipped. ``columns`` must include the ``order`` columns.
     """
-    spark = stream.sparkSession
-    cols = list(columns)
+    return _start_first_rows(stream, output, checkpoint, key, order, list(columns), trigger)
 
-    def process(updates: DataFrame, batch_id: int) -> None:
-        _append_first_arrivals(spark, updates, batch_id, output, order, cols, key)
-
-    agg = _earliest_per_key(stream, key, order, cols)
-    return _start(agg, checkpoint, process, trigger, mode="update")
 
-
-def read_first_seen(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    return BatchLedger(spark, output).read(schema)
-
-
-def _add_counts(prev: DataFrame | None, delta: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    both = delta if prev is None else prev.unionByName(delta)
-    return both.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+def read_first_seen(
+    spark: SparkSession, output: str, schema: T.StructType, key: str = "work_order_id", order: Sequence[str] = ARRIVAL_ORDER
+) -> DataFrame:
+    """The earliest stored row of every key."""
+    rest = [c for c in schema.fieldNames() if c != key and c not in order]
+    first = BatchLedger(spark, output).read(schema).groupBy(key).agg(F.min(F.struct(*order, *rest)).alias("__first"))
+    return first.select(*[F.col(key) if c == key else F.col(f"__first.{c}").alias(c) for c in schema.fieldNames()])
 
 
 def start_priority_counts(
     stream: DataFrame, output: str, checkpoint: str, key: str = "work_order_id", order: Sequence[str] = ARRIVAL_ORDER,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Live count of distinct work orders per standardised priority (first arrival of each key).
-
-    After every micro-batch a new snapshot of the counts (previous snapshot plus the batch's
-    new first arrivals, one row per priority label) is stored under ``output/counts``.
-    """
-    spark = stream.sparkSession
-    counts_schema = T.StructType([T.StructField("priority", T.StringType()), T.StructField("work_orders", T.LongType())])
+    """Keep the standardised priority of each work order's first row, for :func:`read_priority_counts`."""
     labelled = stream.withColumn("priority", canonical_label("priority", presets.PRIORITY_LEVELS))
+    return _start_first_rows(labelled, output, checkpoint, key, order, [key, *order, "priority"], trigger)
 
-    def process(updates: DataFrame, batch_id: int) -> None:
-        firsts = _append_first_arrivals(spark, updates, batch_id, f"{output}/first_seen", order, [key, *order, "priority"], key)
-        snapshots = BatchLedger(spark, f"{output}/counts")
-        if snapshots.has(batch_id):
-            return
-        delta = firsts.where(F.col("priority").isNotNull()).groupBy("priority").agg(F.count("*").alias("work_orders"))
-        snapshots.write(batch_id, _add_counts(snapshots.latest(counts_schema, before=batch_id), delta, ["priority"], ["work_orders"]))
 
-    agg = _earliest_per_key(labelled, key, order, [key, "priority"])
-    return _start(agg, checkpoint, process, trigger, mode="update")
+def read_priority_counts(spark: SparkSession, output: str, key: str = "work_order_id") -> DataFrame:
+    """Distinct work orders per priority label so far; those without a label are left out."""
+    schema = T.StructType([T.StructField(key, T.StringType()), T.StructField("received_at", T.TimestampType()), T.StructField("row_id", T.LongType()), T.StructField("priority", T.StringType())])
+    firsts = read_first_seen(spark, output, schema, key)
+    return firsts.where(F.col("priority").isNotNull()).groupBy("priority").agg(F.count("*").alias("work_orders"))
 
 
 def read_latest_snapshot(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
