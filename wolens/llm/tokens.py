@@ -8,15 +8,18 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from struct import pack
 
+import numpy as np
 import pyarrow as pa
 
-# Between a character and a single white-space character that another one follows, both tokenizer
+# Between a character and a single space or line break that another character follows, both tokenizer
 # kinds end a piece (a space joins the word after it, or is dropped), so the parts encode alone.
-SEPARATE = re.compile(r"(?<=\S)(?=\s\S)")
+SEPARATE = re.compile(r"(?<=\S)(?=[ \n]\S)")
 STOPS = ".,;:!?"
 KEPT_WORDS = 750_000
+WORDS_AT_ONCE = 64
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -51,6 +54,13 @@ class TextEncoder:
         steps = (parts["normalizer"] or {}).get("normalizers", [])
         # Such a tokenizer drops white space and case, so words count as equal without them.
         self.folds = any(s["type"] == "Lowercase" for s in steps) and any(s.get("pattern") == {"Regex": r"\s+"} for s in steps)
+        # Byte-level tokens write a space as "Ġ"; where a word's only space is its first character, it marks the word's first id.
+        kind = parts["pre_tokenizer"] or {}
+        self.opens_word = None
+        if kind["type"] == "ByteLevel" and kind["use_regex"] and not kind["add_prefix_space"] and not parts["normalizer"]:
+            vocabulary = self.tokenizer.get_vocab()
+            self.opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.opens_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.kept = kept
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -77,11 +87,25 @@ class TextEncoder:
                 parts.update(punctuated[-1][1:])
             else:
                 parts.add(w)
-        todo = list(parts.difference(self.ids))
+        todo = parts.difference(self.ids)
+        if self.opens_word is not None:
+            spaced = [w for w in todo if w.rfind(" ") == 0 and not w[1:2].isspace() and not w[-1].isspace()]
+            self._learn_together(spaced)
+            todo.difference_update(spaced)
+        todo = list(todo)
         encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
         self.ids.update((w, pack(f"<{len(e)}I", *e.ids)) for w, e in zip(todo, encoded))
         self.ids.update((w, self.ids[word] + self.ids[end]) for w, word, end in punctuated)
 
+    def _learn_together(self, words: list[str]) -> None:
+        """Encode words that each begin with their only space, many in one text, which takes about half the time."""
+        texts = ["".join(words[i : i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
+        cuts = 4 * np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
+        joined = ids.tobytes()
+        self.ids.update(zip(words, (joined[a:b] for a, b in pairwise(cuts.tolist())), strict=True))
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
         if self.folds:
