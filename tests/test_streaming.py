@@ -104,6 +104,20 @@ def test_quality_monitor_equals_batch_snapshot(spark):
     assert got == [(r.metric, r.value) for r in profiling.quality_snapshot(rows).collect()]
 
 
+def test_quality_monitor_counts_ids_that_land_out_of_order(spark):
+    """Made-up landings: B and C arrived before A but land after it."""
+    area = tempfile.mkdtemp(prefix="wolens-test-")
+    rows = work_orders(
+        spark,
+        [{"row_id": i, "work_order_id": key, "received_at": T0 + dt.timedelta(hours=hours), "priority": label}
+         for i, key, hours, label in [(1, "A", 9, "Low"), (2, "B", 5, "HIGH"), (3, "C", 1, "low"), (4, "B", 2, "Low")]],
+    )
+    _land(rows, f"{area}/landing", [[1], [2], [3, 4]])
+    jobs.run_to_end(jobs.start_quality_monitor(_stream(spark, f"{area}/landing"), f"{area}/q", f"{area}/ckpt"))
+    got = {r.metric: r.value for r in jobs.read_quality_metrics(spark, f"{area}/q").collect()}
+    assert (got["rows"], got["duplicate_work_order_ids"], got["unique_priority_labels"]) == (4, 1, 3)
+
+
 def test_late_arrivals_in_utc(spark):
     area = tempfile.mkdtemp(prefix="wolens-test-")
     rows = work_orders(

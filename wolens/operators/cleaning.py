@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wolens import presets
 from wolens.functions import canonical_label, nan_to_null
+from wolens.operators.quantiles import column_percentiles, percentile_of, value_histogram
 from wolens.schema import DOUBLE_COLUMNS, IMPUTED_COLUMNS
 
 # A group-median table up to this many rows is broadcast to every task; a larger one is joined by shuffle.
@@ -58,9 +59,18 @@ def dedup_keep_first(df: DataFrame, key: str = "work_order_id", order_by: Sequen
     return df.withColumn(rank, first_row_rank(key, order_by)).where(F.col(rank) == 1).drop(rank)
 
 
-def mark_duplicates(df: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",)) -> DataFrame:
-    """Add ``is_duplicate``: false on the first loaded row of each key, true on every later one."""
-    return df.withColumn("is_duplicate", first_row_rank(key, order_by) > 1)
+def mark_duplicates(df: DataFrame, key: str = "work_order_id", order_by: Sequence[str] = ("row_id",)) -> DataFrame:
+    """Add ``is_duplicate``: false on the first loaded row of each key, true on every later one.
+
+    Rows without a key share one group, however many they are. They are ranked in many small
+    buckets of equal load positions, and only the bucket holding the first position of all has the
+    group's first row.
+    """
+    position = F.struct(*[part for c in order_by for part in (F.col(c).isNull(), F.col(c))])
+    first = df.where(F.col(key).isNull()).agg(F.min(position)).scalar()
+    bucket = F.when(F.col(key).isNull(), F.xxhash64(*order_by))
+    rank = F.row_number().over(Window.partitionBy(key, bucket).orderBy(*_order_cols(order_by)))
+    return df.withColumn("is_duplicate", (rank > 1) | (F.col(key).isNull() & (position > first)))
 
 
 def in_range(c: str, bounds: tuple[float, bool, float, bool]) -> Column:
@@ -83,25 +93,13 @@ def fill_constant(df: DataFrame, values: Mapping[str, object] | None = None) ->
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items()})
 
 
-def value_histogram(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Row counts per (group, column, value), nulls included: the only pass over the rows that
-    imputation needs. It is pre-aggregated per task, and its size is bounded by the distinct
-    values per group, not by the rows, so a group holding a third of the table costs no more
-    than its distinct values."""
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("__column"), F.col(c).cast("double").alias("__value")) for c in columns])
-    )
-    stacked = df.select(*by, cells.alias("__cell")).select(*by, "__cell.__column", "__cell.__value")
-    return stacked.groupBy(*by, "__column", "__value").agg(F.count("*").alias("__n"))
-
-
 def medians_from_histogram(hist: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group: the exact interpolated median of each column and its count of nulls."""
     aggs = []
     for c in columns:
         this = F.col("__column") == F.lit(c)
         aggs += [
-            F.percentile(F.when(this, F.col("__value")), F.lit(0.5), F.col("__n")).alias(f"__median_{c}"),
+            percentile_of(c).alias(f"__median_{c}"),
             F.sum(F.when(this & F.col("__value").isNull(), F.col("__n")).otherwise(0)).alias(f"__nulls_{c}"),
         ]
     return hist.groupBy(*by).agg(*aggs)
@@ -136,17 +134,11 @@ def impute_group_median(df: DataFrame, columns: Sequence[str] | None = None, by:
     )
 
 
-def global_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Whole-column medians as one scalar subquery (a struct), computed once and inlined."""
-    agg = df.agg(F.struct(*[F.median(c).alias(c) for c in columns]).alias("m")).select("m").scalar()
-    return {c: agg.getField(c) for c in columns}
-
-
 def impute_global_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill nulls with the median of the whole column; an all-null column stays null."""
     columns = list(IMPUTED_COLUMNS if columns is None else columns)
-    med = global_medians(df, columns)
-    return df.withColumns({c: F.coalesce(F.col(c), med[c]) for c in columns})
+    medians = column_percentiles(df, columns)
+    return df.withColumns({c: F.coalesce(F.col(c), medians.getField(c)) for c in columns})
 
 
 def two_step_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, dict[str, float | None]]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wolens import presets
 from wolens.functions import lookup, round_half_even, snap_round_half_even
+from wolens.operators.quantiles import column_percentiles
 
 
 def _flag(c: Column) -> Column:
@@ -115,9 +116,9 @@ def quantile_labels(
     """Cut a score at its own quantiles (linear interpolation) into ordered labels; a value equal
     to a cut takes the lower label, a null score a null label.
 
-    The cuts are one exact percentile aggregate, attached as a scalar subquery.
+    The cuts are exact percentiles of the score's value histogram, attached as a scalar subquery.
     """
-    cuts = df.where(F.col(score).isNotNull()).agg(F.percentile(score, [float(p) for p in probs])).scalar()
+    cuts = column_percentiles(df, [score], [float(p) for p in probs]).getField(score)
     x = F.col(score)
     expr: Column = F.lit(labels[-1])
     for i in reversed(range(len(probs))):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wolens import presets
 from wolens.functions import round_half_even, snap_round_half_even
+from wolens.operators.quantiles import column_percentiles, group_percentiles
 from wolens.schema import NUMERIC_COLUMNS
 
 
@@ -51,17 +52,17 @@ def priority_operational_summary(
     safety = F.col("safety_related")
     if null_safety_is_true:
         safety = F.coalesce(safety, F.lit(True))
+    rows = df.where(F.col("priority").isin(list(levels)))
+    medians = group_percentiles(rows, "priority", {"median_repair_cost": "estimated_repair_cost", "median_resolution_hours": "resolution_hours"})
     agg = (
-        df.where(F.col("priority").isin(list(levels)))
-        .groupBy("priority")
+        rows.groupBy("priority")
         .agg(
             F.count("work_order_id").alias("work_orders"),
             F.avg("previous_failures_12m").alias("avg_previous_failures"),
             F.avg("pm_overdue_days").alias("avg_pm_overdue_days"),
-            F.median("estimated_repair_cost").alias("median_repair_cost"),
-            F.median("resolution_hours").alias("median_resolution_hours"),
             F.avg(safety.cast("int")).alias("safety_share"),
         )
+        .join(medians, "priority")
         .select(
             "priority",
             "work_orders",
@@ -77,16 +78,18 @@ def priority_operational_summary(
 
 def asset_type_summary(df: DataFrame) -> DataFrame:
     """Per non-null asset type: volume, mean age and failures, median cost and hours; busiest first."""
+    rows = df.where(F.col("asset_type").isNotNull())
+    medians = group_percentiles(rows, "asset_type", {"cost": "estimated_repair_cost", "hours": "resolution_hours"})
     return (
-        df.where(F.col("asset_type").isNotNull())
-        .groupBy("asset_type")
+        rows.groupBy("asset_type")
         .agg(
             F.count("work_order_id").alias("work_orders"),
             snap_round_half_even(F.avg("asset_age_years"), 2).alias("avg_asset_age_years"),
             snap_round_half_even(F.avg("previous_failures_12m"), 2).alias("avg_previous_failures"),
-            round_half_even(F.median("estimated_repair_cost"), 2).alias("median_repair_cost"),
-            round_half_even(F.median("resolution_hours"), 2).alias("median_resolution_hours"),
         )
+        .join(medians, "asset_type")
+        .withColumns({"median_repair_cost": round_half_even("cost", 2), "median_resolution_hours": round_half_even("hours", 2)})
+        .drop("cost", "hours")
         .orderBy(F.desc("work_orders"), "asset_type")
     )
 
@@ -103,12 +106,8 @@ def mean_failures_by_priority(df: DataFrame, levels: Sequence[str] = presets.PRI
 
 def median_cost_by_asset_type(df: DataFrame) -> DataFrame:
     """Chart data: unrounded median repair cost per non-null asset type, highest first."""
-    return (
-        df.where(F.col("asset_type").isNotNull())
-        .groupBy("asset_type")
-        .agg(F.median("estimated_repair_cost").alias("median_repair_cost"))
-        .orderBy(F.desc_nulls_last("median_repair_cost"), "asset_type")
-    )
+    medians = group_percentiles(df.where(F.col("asset_type").isNotNull()), "asset_type", {"median_repair_cost": "estimated_repair_cost"})
+    return medians.orderBy(F.desc_nulls_last("median_repair_cost"), "asset_type")
 
 
 def resolution_box_stats(
@@ -121,7 +120,7 @@ def resolution_box_stats(
     the whisker extremes against the broadcast per-level quartiles (one row per level).
     """
     rows = df.where(F.col("priority").isin(list(levels)) & F.col(value).isNotNull()).select("priority", value)
-    quart = rows.groupBy("priority").agg(F.percentile(value, [0.25, 0.5, 0.75]).alias("__q"))
+    quart = group_percentiles(rows, "priority", {"__q": value}, [0.25, 0.5, 0.75])
     quart = quart.select(
         "priority", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3")
     )
@@ -147,7 +146,8 @@ STATISTICS = ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each column, rounded half to even at 2 dp.
 
-    One aggregate computes every statistic of every column; the result is turned into eight rows.
+    One aggregate computes the other statistics of every column, a value histogram the quartiles; the
+    result is turned into eight rows.
     """
     aggs = []
     for c in columns:
@@ -157,10 +157,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
             F.avg(x).alias(f"{c}|mean"),
             F.stddev_samp(x).alias(f"{c}|std"),
             F.min(x).alias(f"{c}|min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}|q"),
             F.max(x).alias(f"{c}|max"),
         ]
-    stats = df.agg(*aggs)
+    stats = df.agg(*aggs).withColumn("quartiles", column_percentiles(df, columns, [0.25, 0.5, 0.75]))
 
     def value(c: str, stat: str) -> Column:
         def ref(name: str) -> Column:
@@ -173,7 +172,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
         if stat in ("min", "max"):
             return round_half_even(ref(stat), 2)
         idx = {"25%": 0, "50%": 1, "75%": 2}[stat]
-        return snap_round_half_even(ref("q")[idx], 2)
+        return snap_round_half_even(F.col("quartiles").getField(c)[idx], 2)
 
     rows = F.array(
         *[
@@ -224,17 +223,25 @@ def monthly_priority_mix(df: DataFrame, levels: Sequence[str] = presets.PRIORITY
 def asset_reliability_profile(df: DataFrame) -> DataFrame:
     """Per asset: volume, corrective and safety-related counts, median and total cost, first and last day.
 
-    Partial aggregation bounds the work for the busiest asset; its exact median keeps one
-    count per distinct cost value, which the cost range bounds.
+    Rows are first summed up per (asset, cost), which spreads the busiest asset over all tasks by
+    its costs; the exact median then takes one count per distinct cost.
     """
-    return df.groupBy("asset_id").agg(
-        F.count("*").alias("work_orders"),
-        F.count_if(F.col("maintenance_type") == "Corrective").alias("corrective_orders"),
-        F.count_if(F.col("safety_related")).alias("safety_related_orders"),
-        F.median("estimated_repair_cost").alias("median_repair_cost"),
-        snap_round_half_even(F.sum("estimated_repair_cost"), 2).alias("total_repair_cost"),
-        F.min("created_date").alias("first_created"),
-        F.max("created_date").alias("last_created"),
+    per_cost = df.groupBy("asset_id", "estimated_repair_cost").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("maintenance_type") == "Corrective").alias("corrective"),
+        F.count_if(F.col("safety_related")).alias("safety"),
+        F.sum("estimated_repair_cost").alias("cost"),
+        F.min("created_date").alias("first"),
+        F.max("created_date").alias("last"),
+    )
+    return per_cost.groupBy("asset_id").agg(
+        F.sum("n").alias("work_orders"),
+        F.sum("corrective").alias("corrective_orders"),
+        F.sum("safety").alias("safety_related_orders"),
+        F.percentile("estimated_repair_cost", F.lit(0.5), F.col("n")).alias("median_repair_cost"),
+        snap_round_half_even(F.sum("cost"), 2).alias("total_repair_cost"),
+        F.min("first").alias("first_created"),
+        F.max("last").alias("last_created"),
     )
 
 
@@ -279,7 +286,8 @@ def head_preview(df: DataFrame, n: int = 5, order_by: str = "row_id") -> DataFra
 def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> DataFrame:
     """Whole-column quantiles interpolating linearly at p*(n-1); nulls and NaN skipped."""
     x = F.col(column)
-    vals = df.where(x.isNotNull() & ~F.isnan(x)).agg(F.percentile(x, [float(p) for p in probs]).alias("v"))
+    counts = df.where(x.isNotNull() & ~F.isnan(x)).groupBy(x.alias("value")).agg(F.count("*").alias("n"))
+    vals = counts.agg(F.percentile("value", F.lit([float(p) for p in probs]), F.col("n")).alias("v"))
     return vals.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("prob"), F.col("v").alias("value")))
     )

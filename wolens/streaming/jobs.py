@@ -62,12 +62,11 @@ FIRST_SEEN_COLUMNS = ["row_id", "work_order_id", "received_at"]
 
 
 def _earliest_per_key(stream: DataFrame, key: str, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Streaming aggregate kept in the state store: each key's earliest row (by ``order``) and
-    its latest arrival. In update mode only the keys present in a micro-batch are emitted."""
+    """Streaming aggregate kept in the state store: each key's earliest row (by ``order``). In
+    update mode only the keys present in a micro-batch are emitted."""
     extra = [c for c in payload if c != key and c not in order]
     return stream.groupBy(key).agg(
-        F.min(F.struct(*[F.col(c) for c in [*order, *extra]])).alias("__first"),
-        F.max(F.struct(*[F.col(c) for c in order])).alias("__last"),
+        F.min(F.struct(*[F.col(c) for c in [*order, *extra]])).alias("__first")
     )
 
 
@@ -193,16 +192,14 @@ def start_late_drop_counts(
 _METRICS_SCHEMA = T.StructType([T.StructField("metric", T.StringType()), T.StructField("value", T.LongType())])
 
 
-def start_quality_monitor(
-    stream: DataFrame, output: str, checkpoint: str, order: Sequence[str] = ARRIVAL_ORDER, trigger: dict | None = None
-) -> StreamingQuery:
+def start_quality_monitor(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the eight quality metrics of all rows consumed so far, one snapshot per micro-batch.
 
     One state-store aggregate serves every metric: each row contributes an entry for its
     work_order_id, for its asset-type and priority spellings (when not null), and one entry
     for the whole stream that carries the additive counts (rows, missing cells, range
-    violations). Distinct ids and spellings grow when an entry's earliest arrival is newer than
-    the earlier batches' high-water mark, so a batch costs as much as its own rows.
+    violations). An entry keeps the times of the first and the last micro-batch that it was in, so
+    ids and spellings count as new in their first batch, in whatever order rows land.
     """
     spark = stream.sparkSession
     preds = profiling.audit_predicates()
@@ -238,11 +235,11 @@ def start_quality_monitor(
         ),
         lambda e: (e["dim"].isin("id", "all")) | e["value"].isNotNull(),
     )
-    exploded = stream.select(*order, F.explode(entries).alias("e")).select(*order, "e.*")
+    exploded = stream.select(F.current_timestamp().alias("batch_time"), F.explode(entries).alias("e")).select("batch_time", "e.*")
     additive = ["rows", "missing_values", "negative_asset_ages", "resolution_hours_over_240", "repair_cost_over_25000"]
     agg = exploded.groupBy("dim", "value").agg(
-        F.min(F.struct(*[F.col(c) for c in order])).alias("__first"),
-        F.max(F.struct(*[F.col(c) for c in order])).alias("__last"),
+        F.min("batch_time").alias("__first"),
+        F.max("batch_time").alias("__last"),
         *[F.sum(c).alias(c) for c in additive],
     )
 
@@ -250,19 +247,13 @@ def start_quality_monitor(
         snapshots = BatchLedger(spark, f"{output}/metrics")
         if snapshots.has(batch_id):
             return
-        progress = BatchLedger(spark, f"{output}/_progress")
-        mark_schema = T.StructType([T.StructField("__last", updates.schema["__last"].dataType)])
-        mark = progress.read(mark_schema, before=batch_id).agg(F.max("__last").alias("m")).first()["m"]
-        first_arrival = F.struct(*[F.col(f"__first.{c}") for c in order])
-        fresh = F.lit(True) if mark is None else first_arrival > F.struct(*[F.lit(mark[c]).alias(c) for c in order])
+        # A group touched by this batch has its time as the last; one that began in it, as the first too.
         summary = {
             r["dim"]: r
             for r in updates.groupBy("dim")
-            .agg(F.count_if(fresh).alias("new"), F.max("__last").alias("last"), *[F.sum(c).alias(c) for c in additive])
+            .agg(F.count_if(F.col("__first") == F.col("__last")).alias("new"), *[F.sum(c).alias(c) for c in additive])
             .collect()
         }
-        if summary:
-            progress.write(batch_id, spark.createDataFrame([(max(r["last"] for r in summary.values()),)], mark_schema))
         prev = snapshots.latest(_METRICS_SCHEMA, before=batch_id)
         prev_values = {r["metric"]: r["value"] for r in prev.collect()} if prev is not None else {}
         whole = summary.get("all")
