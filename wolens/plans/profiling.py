@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wolens.operators import cleaning, profiling
+from wolens.operators import cleaning, drift, profiling
 from wolens.plans.sqlparts import ASSET_TYPE_STD, CLEAN_CTE, PRIORITY_STD, isnan_sql, strip_sql
-from wolens.schema import WORK_ORDER_COLUMNS
+from wolens.schema import NUMERIC_COLUMNS, WORK_ORDER_COLUMNS
 from wolens.sources.tables import work_order_rows
 
 
@@ -240,3 +241,45 @@ def _register_quality_sql() -> str:
 
 
 ASSET_REGISTER_QUALITY_SQL = _register_quality_sql()
+
+
+DRIFT_SPLIT = "2025-01-01 00:00:00+00:00"
+
+
+def distribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far work orders received since 2025 differ from earlier ones, column by column."""
+    rows = cleaning.standardize_categories(cleaning.dedup_keep_first(work_order_rows(spark, root)))
+    earlier = F.col("received_at") < F.lit(DRIFT_SPLIT).cast("timestamp")
+    return drift.distribution_drift(rows, ~F.coalesce(earlier, F.lit(False)))
+
+
+def _label_shift_sql(column: str) -> str:
+    return f"""(SELECT sum(abs(a - b)) / 2 FROM (
+  SELECT count(*) FILTER (NOT is_new) / nullif((SELECT count({column}) FROM r WHERE NOT is_new), 0) AS a,
+    count(*) FILTER (is_new) / nullif((SELECT count({column}) FROM r WHERE is_new), 0) AS b
+  FROM r WHERE {column} IS NOT NULL GROUP BY {column}))"""
+
+
+def _number_shift_sql(column: str) -> str:
+    return f"""(SELECT max(abs(a - b)) FROM (
+  SELECT count(*) FILTER (NOT is_new) OVER upto / nullif(count(*) FILTER (NOT is_new) OVER (), 0) AS a,
+    count(*) FILTER (is_new) OVER upto / nullif(count(*) FILTER (is_new) OVER (), 0) AS b
+  FROM r WHERE {column} IS NOT NULL WINDOW upto AS (ORDER BY {column})))"""
+
+
+def _drift_row_sql(column: str, shift: str) -> str:
+    return f"""SELECT '{column}' AS column_name,
+  100.0 * count(*) FILTER (NOT is_new AND {column} IS NULL) / nullif(count(*) FILTER (NOT is_new), 0) AS earlier_missing_pct,
+  100.0 * count(*) FILTER (is_new AND {column} IS NULL) / nullif(count(*) FILTER (is_new), 0) AS new_missing_pct,
+  {shift} AS shift FROM r"""
+
+
+DISTRIBUTION_DRIFT_SQL = f"""
+WITH d AS (SELECT * FROM work_order_rows QUALIFY row_number() OVER (PARTITION BY work_order_id ORDER BY row_id) = 1),
+r AS (SELECT NOT coalesce(received_at < TIMESTAMPTZ '{DRIFT_SPLIT}', false) AS is_new,
+  {ASSET_TYPE_STD} AS asset_type, {PRIORITY_STD} AS priority,
+  {", ".join(c for c in drift.LABEL_COLUMNS if c not in ("asset_type", "priority"))},
+  {", ".join(f"CASE WHEN NOT {isnan_sql(c)} THEN {c} END AS {c}" for c in NUMERIC_COLUMNS)} FROM d)
+""" + "\nUNION ALL\n".join(
+    [_drift_row_sql(c, _label_shift_sql(c)) for c in drift.LABEL_COLUMNS] + [_drift_row_sql(c, _number_shift_sql(c)) for c in NUMERIC_COLUMNS]
+)
