@@ -33,7 +33,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of three lines or more that stand earlier in the corpus; every document stays."""
+    """Remove passages of three lines or over 50 words that stand earlier in the corpus; every document stays."""
     cut = drop_repeated_lines(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 

@@ -147,6 +147,23 @@ def test_line_dedup_keeps_the_first_of_repeated_passages(docs, empty, texts):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_line_dedup_finds_long_passages_of_one_or_two_lines(spark):
+    long, fifty, upper, lower = (prose(s, n).replace("\n", "") for s, n in ((60, 51), (61, 50), (62, 30), (63, 21)))
+    cases = [
+        (long, long),
+        (long, ""),
+        (f"bon\n{long}\nsol", "bon\nsol"),
+        (f"{upper}\n{lower}", f"{upper}\n{lower}"),
+        (f"{upper} \n\n{lower}", ""),
+        (f"bon\n{upper}\n{lower}", "bon"),
+        (upper, upper),
+        (fifty, fifty),
+        (fifty, fifty),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(table).collect()} == {i: left for i, (_, left) in enumerate(cases)}
+
+
 def test_token_files_read_back_any_id(spark, docs, empty, texts):
     path = new_work_area(spark, "test")
     tokenfile.write_token_files(docs, tokenizer_json("byte_bpe_50k.json"), path, segment_ids=100)
