@@ -198,6 +198,16 @@ def test_quality_measures_and_verdicts(docs, empty, texts):
     assert quality_rules.judge(empty).count() == 0
 
 
+def test_quality_rules_keep_scripts_that_write_vowels_as_marks(spark):
+    # Both texts are made up for the test.
+    hindi = """हमारे गाँव के पास एक छोटी नदी बहती है। सुबह बच्चे वहाँ खेलने जाते हैं और किसान अपने खेतों में पानी देते हैं।
+    बारिश के दिनों में नदी का पानी बढ़ जाता है, इसलिए लोग पुल से होकर दूसरी ओर जाते हैं। शाम को बूढ़े लोग पेड़ के नीचे बैठकर
+    पुरानी कहानियाँ सुनाते हैं। मेरी दादी कहती हैं कि पहले यहाँ घना जंगल था और रात में शेर की आवाज़ सुनाई देती थी।"""
+    signs = " ".join(f"{k}{k + 1}-{k}" for k in range(100, 180))
+    table = spark.createDataFrame([(1, hindi), (2, signs)], "doc_id long, text string")
+    assert {r.doc_id: (r.verdict.base_failed, r.verdict.kept) for r in quality_rules.judge(table).collect()} == {1: (False, True), 2: (False, False)}
+
+
 def test_classifiers_on_held_out_texts(spark, docs, empty):
     rows = [(i, prose(i, 80) + (" vile scum filth" if i % 3 == 0 else "") + (" |#|" * 60 if i % 2 else ""), "aa") for i in range(200)]
     rows += [(i, " ".join(w[::-1] + "ß" for w in prose(i, 60).split()), "bb") for i in range(200, 300)]
