@@ -208,6 +208,14 @@ def test_quality_rules_keep_scripts_that_write_vowels_as_marks(spark):
     assert {r.doc_id: (r.verdict.base_failed, r.verdict.kept) for r in quality_rules.judge(table).collect()} == {1: (False, True), 2: (False, False)}
 
 
+def test_quality_rules_judge_long_runs_by_their_share(spark):
+    # The texts are made up for the test; the last two are deliberately damaged.
+    ruled = f"{prose(70, 200)}\n{'-' * 40}\n{prose(71, 100)}\nbor {'.' * 30} 7"
+    texts = [ruled, f"{prose(72, 100)} {'a' * 300}", f"{prose(73, 9000)} {'é' * 100_000}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: (r.verdict.base_failed, r.verdict.kept) for r in quality_rules.judge(table).collect()} == {0: (False, True), 1: (False, False), 2: (False, False)}
+
+
 def test_classifiers_on_held_out_texts(spark, docs, empty):
     rows = [(i, prose(i, 80) + (" vile scum filth" if i % 3 == 0 else "") + (" |#|" * 60 if i % 2 else ""), "aa") for i in range(200)]
     rows += [(i, " ".join(w[::-1] + "ß" for w in prose(i, 60).split()), "bb") for i in range(200, 300)]

@@ -76,15 +76,17 @@ def base_failure(measures: Column) -> Column:
 def rules(text: Column, measures: Column) -> dict[str, Column]:
     """True where a document fails. The rules hold for any language and leave ordinary prose alone.
 
-    Marks count as letters: many scripts write vowels as marks on the letter before.
+    Marks count as letters: many scripts write vowels as marks on the letter before. Runs of one
+    character, such as separators and dot leaders, count by their share of the text, a quarter at most.
     """
     n, chars = measures["n_words"], measures["word_chars"]
+    in_runs = F.length(text) - F.length(F.regexp_replace(text, r"(\S)\1{9,}", ""))
     return {
         "symbols": 10 * measures["n_symbols"] > n,
         "word_length": (chars < 2 * n) | (chars > 15 * n),
         "repeated_lines": 2 * measures["n_dup_lines"] > F.size(F.split(text, "\n")),
         "few_letters": 10 * F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")) < 6 * chars,
-        "long_runs": text.rlike(r"(\S)\1{9}"),
+        "long_runs": 4 * in_runs > chars,
     }
 
 
