@@ -9,9 +9,17 @@ import numpy as np
 import pyarrow as pa
 
 ROOT = 0x9E3779B97F4A7C15
-LETTERS = np.zeros(256, bool)
-for first, last in ((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)):
-    LETTERS[first : last + 1] = True
+
+
+def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
+    """True for the bytes in any of the ranges, both ends included."""
+    found = np.zeros(256, bool)
+    for first, last in ranges:
+        found[first : last + 1] = True
+    return found
+
+
+LETTERS = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -41,23 +49,25 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-class Words(NamedTuple):
-    """All words in text order. ``first[i]`` to ``first[i + 1]`` are the words of text ``i``."""
+class Spans(NamedTuple):
+    """All words in text order as places in ``data``. ``first[i]`` to ``first[i + 1]`` are the words of text ``i``."""
 
-    hashes: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
     first: np.ndarray
 
 
-def hashed_words(texts: pa.Array) -> Words:
-    """Words of ASCII letters, digits and all characters beyond ASCII, A-Z lower-cased; null has none."""
+def word_spans(texts: pa.Array, letters: np.ndarray) -> Spans:
+    """Runs of bytes for which ``letters`` is true; a null text has none."""
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+        return Spans(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets.astype(np.int64) - offsets[0]
-    letter = LETTERS[data]
+    letter = letters[data]
     opens, closes = letter.copy(), letter.copy()
     opens[1:] &= ~letter[:-1]
     closes[:-1] &= ~letter[1:]
@@ -66,9 +76,26 @@ def hashed_words(texts: pa.Array) -> Words:
     opens[inside] = letter[inside]
     ends = offsets[1:][offsets[1:] > 0] - 1
     closes[ends] = letter[ends]
-    starts, stops = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+    starts = np.flatnonzero(opens)
+    return Spans(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash for each stretch of ``data``; A-Z count as a-z."""
     powers, inverses = _powers(max(16, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    hashes = mix((sums[stops] - sums[starts]) * inverses[starts])
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return mix((sums[stops] - sums[starts]) * inverses[starts])
+
+
+class Words(NamedTuple):
+    """All words in text order. ``first[i]`` to ``first[i + 1]`` are the words of text ``i``."""
+
+    hashes: np.ndarray
+    first: np.ndarray
+
+
+def hashed_words(texts: pa.Array, letters: np.ndarray = LETTERS) -> Words:
+    """Words of ASCII letters, digits and all characters beyond ASCII, A-Z lower-cased; null has none."""
+    data, starts, stops, first = word_spans(texts, letters)
+    return Words(hash_spans(data, starts, stops), first)
