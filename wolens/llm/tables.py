@@ -11,11 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import wolens
 from wolens.session import new_work_area
 
 BATCH_BYTES = 4 << 20
+SPREAD_ROWS = 10_000
 
 
 _shipped: set[str] = set()
@@ -48,6 +50,21 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, other: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+    """``rows`` joined with ``other``, which has one row for each ``key``, where some keys may hold most of ``rows``.
+
+    Keys with over a thousandth of the rows, so a thousand at most, are dealt over many tasks, each with
+    its own copy of the other row. ``counted`` has the same keys as ``rows`` and is cheap to read.
+    """
+    counts = counted.groupBy(key).agg(F.count("*").alias("n"))
+    limit = max(SPREAD_ROWS, counted.count() // 1000)
+    hot = F.broadcast(counts.filter(F.col("n") > limit).select(key, F.ceil(F.col("n") / limit).alias("parts")))
+    parts = F.coalesce("parts", F.lit(1).cast("long"))
+    dealt = rows.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64(*counted.columns), parts)).drop("parts")
+    copies = other.join(hot, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+    return dealt.join(copies, [key, "part"]).drop("part")
+
+
 def arrow_texts(
     batches: Iterable[pa.RecordBatch], key: str, text: str = "text", size: int = BATCH_BYTES
 ) -> Iterator[tuple[pa.Array, pa.Array]]:
