@@ -4,24 +4,25 @@ Two sets that are similar enough share a shingle among the first few of each, if
 one order, common shingles last. An index list holds the sets with one such shingle, by size and position,
 so blocks of sets that are too large, or whose shared shingle comes too late, are skipped whole.
 
-Within a list each set is first compared with one similar set, its hub. What a set shares with its hub
-bounds what it can share with any other set of known overlap with that hub, so most of its answers
-follow from the hub's. Only pairs that the bound leaves open, and that no links join yet, are compared.
+Sets are first compared with a few others of the same lists, their hubs, so most groups are joined
+by few comparisons. What two sets share with one hub bounds what they share with each other, so many answers
+follow from the hub's. Only pairs that this leaves open, and that no links join yet, are compared as well.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wolens.llm.components import connected_components
-from wolens.llm.tables import arrow_texts, join_spread, map_batches, materialize
+from wolens.llm.tables import arrow_texts, join_spread, map_batches, materialize, pack_table, unpack_table
 from wolens.llm.words import byte_class, hash_spans, mix, word_spans
 from wolens.sources.tables import read_table
 
@@ -32,6 +33,8 @@ CELL_BITS = 24
 RANGE_BITS = 6
 SLICE_BYTES = 8 << 20
 REMEMBERED = 1 << 20
+HUBS = 4
+TURNS = 2  # more turns save comparisons at the end, and cost a few jobs each
 BROADCAST_IDS = 1_000_000
 NEXT = np.uint64(0xD1342543DE82EF95)
 
@@ -62,7 +65,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(found), begins
 
 
-def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+def common_shingles(docs: DataFrame, size: int) -> bytes:
     """For each cell of hashes, how often a shingle in it repeats at most within a slice of the corpus, as a power of two.
 
     The table decides only which shingles come last, so cells that several shingles share do no harm.
@@ -93,7 +96,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     levels = np.zeros(1 << CELL_BITS, np.uint8)
     for row in map_batches(ranges, highest, "range int, levels binary").toLocalIterator():  # a byte for each cell in all
         levels[row["range"] * width : (row["range"] + 1) * width] = np.frombuffer(row["levels"], np.uint8)
-    return levels
+    return pack_table(levels)
 
 
 def in_order(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
@@ -106,15 +109,16 @@ def set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles)) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def shingle_sets(batches: Iterable[pa.RecordBatch], size: int, levels: np.ndarray) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+def shingle_sets(batches: Iterable[pa.RecordBatch], size: int, packed: bytes) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     """Document ids and their sets, each in the common order."""
+    levels = unpack_table(packed)
     for ids, texts in arrow_texts(batches, "doc_id", size=SLICE_BYTES):
         hashes, begins = shingle_hashes(texts, size)
         ordered = in_order(hashes, levels)
         yield ids, [np.unique(ordered[a:b]) for a, b in pairwise(begins.tolist())]
 
 
-def prefixes(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+def prefixes(docs: DataFrame, size: int, percent: int, levels: bytes) -> DataFrame:
     """``doc_id``, ``n_shingles``, the set's hash ``set`` and its first shingles ``keys``.
 
     Equal sets count once, so a task gives the ``keys`` of most sets only the first time.
@@ -143,56 +147,44 @@ def block_of(rest: Column | str, percent: int) -> Column:
 
 
 def index_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """The index lists of two sets or more: ``key``, ``block``, ``set``, ``size``, ``rest`` and ``hub``.
-
-    ``rest`` counts the set's shingles from the key on. The hub is the first set of the block; that one has
-    the first set of the list's block before as its own.
-    """
+    """The index lists of two sets or more: ``key``, ``block``, ``set``, ``size`` and ``rest``, the set's shingles from the key on."""
     entries = sets.filter("keys is not null").select("set", F.col("n_shingles").alias("size"), F.posexplode("keys").alias("at", "key"))
-    entries = entries.select("key", (F.col("size") - F.col("at")).alias("rest"), "size", "set").withColumn("block", block_of("rest", percent))
-    names = ["key", "rest", "size", "set", "block"]
+    names = ["key", "rest", "size", "set"]
 
-    def find_hubs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((len(names), 0), np.int64)
-        known = np.zeros(0, bool)
+    def drop_single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, known = np.zeros((len(names), 0), np.int64), False
         for batch in batches:
-            # The rows held back tell where the last list of the batch before stood; those known were sent then.
+            # The last row of the batch before; known if it was sent then.
             rows = np.concatenate([held, [batch[c].to_numpy() for c in names]], axis=1)
-            known = np.concatenate([known, np.zeros(batch.num_rows, bool)])
             repeats = np.append(False, (np.diff(rows[0]) == 0) & (np.diff(rows[3]) == 0))
-            rows, known = rows[:, ~repeats], known[~repeats]
-            key, _, _, sets, block = rows
-            opens_list = np.append(True, np.diff(key) != 0)
-            opens_block = opens_list | np.append(True, np.diff(block) != 0)
-            at = np.flatnonzero(opens_block)
-            hub = sets[at][np.cumsum(opens_block) - 1]
-            hub[at] = np.where(opens_list[at], sets[at], np.append(0, sets[at][:-1]))
-            shared = ~opens_list | np.append(~opens_list[1:], False)
-            sent = shared & ~known
-            yield pa.RecordBatch.from_arrays([pa.array(c[sent]) for c in (*rows, hub)], names=[*names, "hub"])
-            place = np.unique([*at[key[at] == key[-1]][-2:], len(key) - 1])
-            held, known = rows[:, place], shared[place]
-
-    ordered = entries.select(names).repartition("key").sortWithinPartitions("key", "rest", "size", "set")
-    return map_batches(ordered, find_hubs, "key long, rest long, size long, set long, block long, hub long")
-
-
-def overlaps(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, levels: np.ndarray) -> DataFrame:
-    """``pairs`` of sets ``a`` and ``b`` with their sizes and the number of shingles ``common`` to both.
-
-    Only the texts of these sets are read again.
-    """
-    pairs = materialize(pairs.select("a", "b"), "jaccard-pairs")
-    asked = pairs.select(F.col("a").alias("set")).union(pairs.select(F.col("b").alias("set"))).distinct()
+            rows = rows[:, ~repeats]
+            same = np.diff(rows[0]) == 0
+            sent = np.append(same, False) | np.append(False, same)
+            last = bool(sent[-1]) or (known and len(sent) == 1)
+            sent[0] &= not known
+            yield pa.RecordBatch.from_arrays([pa.array(c[sent]) for c in rows], names=names)
+            held, known = rows[:, -1:], last
+
+    ordered = entries.select("key", (F.col("size") - F.col("at")).alias("rest"), "size", "set").repartition("key").sortWithinPartitions(*names)
+    return map_batches(ordered, drop_single, "key long, rest long, size long, set long").withColumn("block", block_of("rest", percent))
+
+
+def listed_sets(lists: DataFrame, rows: DataFrame, docs: DataFrame, size: int, levels: bytes) -> DataFrame:
+    """``set`` and its sorted ``shingles`` for the sets in lists; only their texts are read again."""
     firsts = rows.filter("doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    ids = materialize(firsts.join(asked, "set").select("doc_id").distinct(), "jaccard-documents")
+    ids = materialize(firsts.join(lists.select("set").distinct(), "set").select("doc_id"), "jaccard-documents")
     ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets in shingle_sets(batches, size, levels):
             yield pa.RecordBatch.from_arrays([pa.array(map(set_hash, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set", "shingles"])
 
-    sets = materialize(map_batches(docs.join(ids, "doc_id"), compute, "set long, shingles binary").dropDuplicates(["set"]), "jaccard-sets")
+    return map_batches(docs.join(ids, "doc_id"), compute, "set long, shingles binary").dropDuplicates(["set"])
+
+
+def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of sets ``a`` and ``b`` with their sizes and the number of shingles ``common`` to both."""
+    pairs = materialize(pairs.select("a", "b"), "jaccard-pairs")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +196,7 @@ def overlaps(pairs: DataFrame, rows: DataFrame, docs: DataFrame, size: int, leve
     both = pairs
     for side in ("a", "b"):
         both = join_spread(both, sets.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_shingles")), side, pairs)
-    return map_batches(both, compare, "a long, b long, a_size long, b_size long, common long")
+    return materialize(map_batches(both, compare, "a long, b long, a_size long, b_size long, common long"), "jaccard-overlaps")
 
 
 def similar(common: Column, a_size: Column, b_size: Column, percent: int) -> Column:
@@ -212,12 +204,30 @@ def similar(common: Column, a_size: Column, b_size: Column, percent: int) -> Col
     return (100 + percent) * common >= percent * (a_size + b_size)
 
 
-def open_pairs(lists: DataFrame, hubs: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def mixed_lists(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lists whose sets aren't all joined yet, with each set's ``root``, the list's largest group ``main`` and a ``hub`` from it.
+
+    The hub has the fewest shingles before the shared one. These are its rarest, so it is the member most like all others.
+    """
+    placed = lists.join(roots, lists["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
+    one = F.max(F.struct((F.col("rest") / F.col("size")).alias("like"), F.col("set").alias("hub"), F.col("size").alias("hub_size"), F.col("rest").alias("hub_rest")))
+    groups = placed.groupBy("key", "root").agg(F.count("*").alias("n"), one.alias("one"))
+    largest = groups.groupBy("key").agg(F.max(F.struct("n", "root", "one")).alias("largest"), F.count("*").alias("roots")).filter("roots > 1")
+    return placed.join(largest.select("key", F.col("largest.root").alias("main"), "largest.one.*"), "key").drop("like")
+
+
+def hub_pairs(lists: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """``HUBS`` hubs outside its own group for each set, those that it meets in most lists."""
+    met = mixed_lists(lists, roots).filter("root != main").filter(similar(F.least("rest", "hub_rest"), F.col("size"), F.col("hub_size"), percent))
+    met = met.groupBy("set", "hub").agg(F.count("*").alias("keys"))
+    best = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("keys"), "hub"))
+    return met.withColumn("rank", best).filter(F.col("rank") <= HUBS).select(F.col("set").alias("a"), F.col("hub").alias("b"))
+
+
+def open_pairs(lists: DataFrame, answers: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets ``a``, ``b`` that share a key, aren't joined by links yet, and may still be similar."""
-    placed = lists.drop("hub").join(roots, lists["set"] == roots["node"], "left").withColumn("root", F.coalesce("root", "set")).drop("node")
-    mixed = placed.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(F.max(F.struct("n", "root"))["root"].alias("main"), F.count("*").alias("roots"))
-    mixed = placed.join(mixed.filter("roots > 1"), "key").join(hubs.select(F.col("a").alias("set"), F.col("b").alias("hub"), "common"), "set", "left")
-    mixed = materialize(mixed, "jaccard-open-lists")
+    known = answers.groupBy(F.col("a").alias("set")).agg(F.max(F.struct("common", "b")).alias("best")).select("set", "best.common", F.col("best.b").alias("hub"))
+    mixed = materialize(mixed_lists(lists, roots).drop("hub", "hub_size", "hub_rest").join(known, "set", "left"), "jaccard-open-lists")
     # One side are the sets outside the list's largest group; they look only into blocks that can hold similar sets.
     near = F.sequence(block_of(F.col("size") * percent / 100, percent), block_of(F.col("size") * 100 / percent, percent))
     x = mixed.filter("root != main").withColumn("block", F.explode(near)).alias("x")
@@ -228,7 +238,9 @@ def open_pairs(lists: DataFrame, hubs: DataFrame, roots: DataFrame, percent: int
     derived = F.least(c["x_common"], c["y_common"]) + F.least(c["x_size"] - c["x_common"], c["y_size"] - c["y_common"])
     by_hub = F.coalesce((c["x_hub"] != c["y_hub"]) | similar(derived, c["x_size"], c["y_size"], percent), F.lit(True))
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.block") == F.col("y.block")) & (c["x_root"] != c["y_root"]) & once & by_place & by_hub)
-    return met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
+    pairs = met.select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
+    compared = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.join(compared, ["a", "b"], "left_anti")
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -246,15 +258,16 @@ def similar_documents(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     rows = materialize(prefixes(docs, size, percent, levels), "jaccard-prefixes")
     lists = materialize(index_lists(rows, percent), "jaccard-lists")
 
-    # Each set against the hub that it shares most keys with, where these are half of its keys.
-    met = lists.filter("set != hub").groupBy("set", "hub", "size").agg(F.count("*").alias("keys"))
-    best = met.groupBy("set", "size").agg(F.max(F.struct("keys", "hub")).alias("best")).filter(200 * F.col("best.keys") > (100 - percent) * F.col("size"))
-    hubs = materialize(overlaps(best.select(F.col("set").alias("a"), F.col("best.hub").alias("b")), rows, docs, size, levels), "jaccard-hubs")
+    sets = materialize(listed_sets(lists, rows, docs, size, levels), "jaccard-sets")
     linked = similar(F.col("common"), F.col("a_size"), F.col("b_size"), percent)
-    links = hubs.filter(linked).select("a", "b")
-    roots = connected_components(links)
-    more = overlaps(open_pairs(lists, hubs, roots, percent), rows, docs, size, levels).filter(linked).select("a", "b")
-    roots = connected_components(links.union(more))
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    answers = []
+    for _ in range(TURNS):
+        answers.append(overlaps(hub_pairs(lists, roots, percent), sets))
+        found = reduce(DataFrame.union, answers)
+        roots = connected_components(found.filter(linked).select("a", "b"))
+    found = found.union(overlaps(open_pairs(lists, found, roots, percent), sets))
+    roots = connected_components(found.filter(linked).select("a", "b"))
 
     sets = rows.filter("n_shingles > 0 and doc_id is not null").groupBy("set").agg(F.min("doc_id").alias("first_doc"))
     placed = sets.join(roots, sets["set"] == roots["node"], "left").select("set", "first_doc", F.coalesce("root", "set").alias("root"))

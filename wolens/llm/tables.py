@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import shutil
 import tempfile
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -50,6 +52,16 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def pack_table(table: np.ndarray) -> bytes:
+    """A table of small numbers, compressed to travel with tasks."""
+    return zlib.compress(table.tobytes(), 1)
+
+
+@functools.lru_cache(maxsize=2)
+def unpack_table(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
 def join_spread(rows: DataFrame, other: DataFrame, key: str, counted: DataFrame) -> DataFrame:
     """``rows`` joined with ``other``, which has one row for each ``key``, where some keys may hold most of ``rows``.
 
