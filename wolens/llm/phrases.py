@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wolens.llm.tables import arrow_texts, map_batches, materialize, ship_package
+from wolens.llm.tables import arrow_texts, map_batches, materialize, pack_table, ship_package, unpack_table
 from wolens.llm.words import byte_class, hash_spans, mix, word_spans
 from wolens.session import new_work_area
 from wolens.sources.tables import read_table
@@ -77,7 +77,10 @@ def scan(shard: DataFrame, marked: np.ndarray, now: int, shards: int, longest: i
     A row holds the phrases of one ``length`` in one hash range (``bucket``) that are active ``since`` the same scan.
     """
 
+    packed = pack_table(marked)
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = unpack_table(packed)
         edges = np.arange(1, 1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
         for langs, texts in arrow_texts(batches, "lang_hash", size=SLICE_BYTES):
             *_, words, opens, _ = language_words(langs, texts)
@@ -169,7 +172,10 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
 def spell(docs: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
     """The text of every phrase in a marked cell, and rows without a phrase that give each language's number of words."""
 
+    packed = pack_table(reached)
+
     def write_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = unpack_table(packed).view(bool)
         sent: set[int] = set()  # a task sends most phrases once; later steps drop the repeats
         for langs, texts in arrow_texts(batches, "lang_hash", size=SLICE_BYTES):
             data, starts, stops, words, opens, lang = language_words(langs, texts)
