@@ -84,13 +84,13 @@ def chunk_terms(docs: DataFrame) -> DataFrame:
             hashes = np.array([h for h, _ in new], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(spelled, pa.binary()).cast(pa.string())], names=["chunk", "spelled"])
 
-    spelled = map_batches(docs.select("text"), spell, "chunk long, spelled string").distinct()
-    terms = spelled.select("chunk", F.explode(F.regexp_extract_all("spelled", F.lit(TERM), F.lit(0))).alias("term"))
-    return terms.groupBy("chunk", "term").agg(F.count("*").alias("times"))
+    # Dealt by chunk, so that neither dropping repeats nor counting a chunk's terms moves them again.
+    spelled = map_batches(docs.select("text"), spell, "chunk long, spelled string").repartition("chunk").dropDuplicates(["chunk"])
+    return spelled.select("chunk", F.explode(F.regexp_extract_all("spelled", F.lit(TERM), F.lit(0))).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
 
 
-def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """``lang``, ``source``, ``term`` and its occurrences ``n``, for the terms in at least ``min_docs`` documents of their language.
+def term_counts(docs: DataFrame, sources: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """``lang``, ``term``, its occurrences ``lang_n`` and those in each source, ``uses``, for the terms in ``min_docs`` documents of their language.
 
     A chunk in one or two documents names them all by ``lo`` and ``hi``, so ``min_docs`` can be three at most.
     The documents of one chunk are a term's least number of documents, those of all its chunks the
@@ -100,15 +100,15 @@ def term_counts(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         raise ValueError("min_docs can be 3 at most")
     counts = materialize(chunk_counts(docs), "chunk-counts")
     terms = materialize(chunk_terms(docs), "chunk-terms")
-    groups = docs.select("lang", "source", "grp").distinct()
-    found = counts.join(terms, "chunk").groupBy("grp", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
-    found = materialize(found.join(groups, "grp"), "source-terms")
-    spread = found.groupBy("lang", "term").agg(F.sum("least").alias("least"), F.sum("most").alias("most")).filter(F.col("most") >= min_docs)
-    unsure = spread.filter(F.col("least") < min_docs).select("lang", "term").join(terms, "term").join(groups, "lang").select("lang", "term", "chunk", "grp")
-    named = counts.join(unsure, ["grp", "chunk"]).select("lang", "term", F.explode(F.array("lo", "hi")).alias("doc")).distinct()
-    confirmed = named.groupBy("lang", "term").count().filter(F.col("count") >= min_docs)
-    kept = spread.filter(F.col("least") >= min_docs).select("lang", "term").union(confirmed.select("lang", "term"))
-    return found.join(kept, ["lang", "term"]).select("lang", "source", "term", "n")
+    by_source = counts.join(terms, "chunk").groupBy("grp", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
+    total = [F.sum(c).alias(name) for c, name in (("n", "lang_n"), ("least", "least"), ("most", "most"))]
+    found = by_source.join(sources, "grp").groupBy("lang", "term").agg(F.collect_list(F.struct("no", "n")).alias("uses"), *total)
+    found = materialize(found.filter(F.col("most") >= min_docs), "terms")
+    sure, unsure = found.filter(F.col("least") >= min_docs), found.filter(F.col("least") < min_docs)
+    chunks = unsure.select("lang", "term", F.explode("uses.no").alias("no")).join(sources, ["lang", "no"]).join(terms, "term")
+    named = counts.join(chunks, ["grp", "chunk"]).select("lang", "term", F.explode(F.array("lo", "hi")).alias("doc")).distinct()
+    confirmed = named.groupBy("lang", "term").agg(F.count("*").alias("docs")).filter(F.col("docs") >= min_docs)
+    return sure.union(unsure.join(confirmed.select("lang", "term"), ["lang", "term"], "left_semi")).select("lang", "term", "lang_n", "uses")
 
 
 def share(count: Column, total: Column) -> Column:
@@ -169,30 +169,33 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     """
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     docs = docs.select(*text).withColumn("grp", F.xxhash64("lang", "source"))
-    counts = materialize(term_counts(docs, min_docs), "kept-terms")
-    # The result has a row for each two sources of a language, so the sources with their totals are few enough to travel with the tasks.
-    kept = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left").fillna(0)
-    listed = sources.withColumn("absent", F.when(F.col("terms") > 0, share(F.lit(0).cast("long"), F.col("total") + F.col("terms")))).orderBy("lang", "source").collect()
-    absent: dict[str, list[int]] = {}
+    spark = docs.sparkSession
+    # The result has a row for each two sources of a language, so the sources are few enough to travel with the tasks.
+    numbers: dict[str, int] = {}
     numbered = []
-    for s in listed:
-        of_lang = absent.setdefault(s["lang"], [])
-        numbered.append((s["lang"], s["source"], len(of_lang), s["total"] + s["terms"], s["lang_total"] + s["terms"]))
-        of_lang.append(s["absent"])
-    sources = F.broadcast(docs.sparkSession.createDataFrame(numbered, "lang string, source string, no long, mass long, lang_mass long"))
-    shares = counts.join(sources, ["lang", "source"]).withColumn("p", share(F.col("n"), F.col("mass")))
-
-    by_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("no", "p")).alias("shares")).drop("term")
-    sums = pair_sums(by_term, {lang: z for lang, z in absent.items() if z[0] is not None})
+    for s in docs.select("lang", "source", "grp").distinct().orderBy("lang", "source").collect():
+        numbered.append((*s, numbers.get(s["lang"], 0)))
+        numbers[s["lang"]] = numbered[-1][-1] + 1
+    sources = F.broadcast(spark.createDataFrame(numbered, "lang string, source string, grp long, no int"))
+    counts = materialize(term_counts(docs, sources, min_docs), "kept-terms")
+    kept = {r["lang"]: r for r in counts.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("n")).collect()}
+    uses = counts.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.no").agg(F.sum("use.n").alias("n")).collect()
+    masses = {lang: [row["terms"]] * numbers[lang] for lang, row in kept.items()}
+    for row in uses:
+        masses[row["lang"]][row["no"]] += row["n"]
+    langs = [(lang, of_lang, kept[lang]["n"] + kept[lang]["terms"]) for lang, of_lang in masses.items()]
+    langs = spark.createDataFrame(langs, "lang string, masses array<long>, lang_mass long")
+    absent = {r["lang"]: r["z"] for r in langs.select("lang", F.transform("masses", lambda m: share(F.lit(0).cast("long"), m)).alias("z")).collect()}
+    of_source = F.transform("uses", lambda u: F.struct(u["no"].alias("no"), share(u["n"], F.get("masses", u["no"])).alias("p")))
+    shares = counts.join(F.broadcast(langs), "lang").select("lang", "term", of_source.alias("shares"), share(F.col("lang_n"), F.col("lang_mass")).alias("q"))
+
+    sums = pair_sums(shares.select("lang", "shares"), absent)
     own, other = (sources.select("lang", F.col("source").alias(name), F.col("no").alias(no)) for name, no in (("source", "own"), ("item", "other")))
     pairs = own.join(other, "lang").filter("own != other").join(sums, ["lang", "own", "other"], "left")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value"))
 
-    whole = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    over = shares.join(whole, ["lang", "term"]).withColumn("q", share(F.col("lang_n"), F.col("lang_mass"))).filter("p > q")
-    over = over.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), excess(F.col("p"), F.col("q")).alias("value"))
+    over = shares.select("lang", "term", "q", F.explode(F.filter("shares", lambda s: s["p"] > F.col("q"))).alias("s")).withColumn("no", F.col("s.no")).join(sources, ["lang", "no"])
+    over = over.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), excess(F.col("s.p"), F.col("q")).alias("value"))
     best_first = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     top = over.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= top_terms)
     return pairs.withColumn("rank", F.row_number().over(best_first)).union(top)
