@@ -9,7 +9,7 @@ from collections.abc import Sequence
 import duckdb
 import pandas as pd
 
-TABLES = ["work_order_rows", "asset_register", "work_order_feed"]
+TABLES = ["work_order_rows", "asset_register", "work_order_feed", "work_order_repairs"]
 
 
 def data_root(scale: str) -> str:

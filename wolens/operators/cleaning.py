@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from wolens import presets
 from wolens.functions import canonical_label, nan_to_null
 from wolens.operators.quantiles import column_percentiles, percentile_of, value_histogram
 from wolens.schema import DOUBLE_COLUMNS, IMPUTED_COLUMNS
+from wolens.sources.stored import write_once
 
 # A group-median table up to this many rows is broadcast to every task; a larger one is joined by shuffle.
 BROADCAST_ROW_LIMIT = 200_000
@@ -118,7 +118,7 @@ def attach_group_medians(df: DataFrame, medians: DataFrame, by: Sequence[str]) -
     """
     keep = [c for c in medians.columns if c.startswith("__median_")]
     renamed = medians.select(*[F.col(b).alias(f"__key_{b}") for b in by], *keep)
-    renamed = renamed.persist()
+    renamed = write_once(renamed, "group-medians")
     if renamed.count() <= BROADCAST_ROW_LIMIT:
         renamed = F.broadcast(renamed)
     cond = reduce(lambda a, b: a & b, [F.col(b).eqNullSafe(F.col(f"__key_{b}")) for b in by])
@@ -149,8 +149,8 @@ def two_step_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -
     group median counted once per null. The whole-column medians are exact percentiles with
     those frequencies; the few resulting numbers are returned as constants.
     """
-    hist = value_histogram(df, columns, by).persist()
-    medians = medians_from_histogram(hist, columns, by).persist()
+    hist = write_once(value_histogram(df, columns, by), "value-histogram")
+    medians = medians_from_histogram(hist, columns, by)
     filled = medians.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("__column"), F.col(f"__median_{c}").alias("__value"), F.col(f"__nulls_{c}").alias("__n")) for c in columns])
@@ -161,7 +161,6 @@ def two_step_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -
     )
     overall = after_fill.groupBy("__column").agg(F.percentile("__value", F.lit(0.5), F.col("__n")).alias("m")).collect()
     found = {r["__column"]: r["m"] for r in overall}
-    hist.unpersist()
     return medians.drop(*[f"__nulls_{c}" for c in columns]), {c: found.get(c) for c in columns}
 
 
@@ -184,22 +183,16 @@ def prepare_work_orders(raw: DataFrame, key: str = "work_order_id", order_by: Se
     return fill_constant(out)
 
 
-def clean_work_orders(
-    raw: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",), cache_prepared: bool = True
-) -> DataFrame:
+def clean_work_orders(raw: DataFrame, key: str = "work_order_id", order_by: Sequence[str | Column] = ("row_id",)) -> DataFrame:
     """Raw work orders to the clean table: one row per work order, canonical labels,
     impossible values nulled, gaps filled by group medians, then by whole-column medians.
 
     The steps run in this order because the medians must see canonical groups, no
     duplicates and no impossible values, and the fallback median must see the group fill.
-    The deduplicated rows are read twice (value histogram, then the filled output); with
-    ``cache_prepared`` they are kept in memory and on disk so the dedup shuffle runs once
-    (a lost block is recomputed from lineage).
+    The deduplicated rows are read twice (value histogram, then the filled output), so they are
+    written once to the shared work area and the dedup shuffle runs once.
     """
-    prepared = prepare_work_orders(raw, key, order_by)
-    if cache_prepared:
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-    return impute_two_step(prepared)
+    return impute_two_step(write_once(prepare_work_orders(raw, key, order_by), "deduplicated"))
 
 
 CHANGE_COLUMNS = [
@@ -236,7 +229,7 @@ def cleaning_change_counts(raw: DataFrame, order_by: Sequence[str | Column] = ("
     staged = staged.withColumns({c: F.when(~F.col(f"__nulled_{c}"), F.col(c)) for c in IMPUTED_COLUMNS})
     staged = staged.withColumn("__cond_filled", F.col("asset_condition").isNull())
     staged = staged.withColumn("asset_condition", F.coalesce("asset_condition", F.lit(presets.UNKNOWN_CONDITION)))
-    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = write_once(staged, "staged-changes")
     medians, overall = two_step_medians(staged, IMPUTED_COLUMNS, GROUP_KEYS)
     grouped = attach_group_medians(staged, medians, GROUP_KEYS)
     grouped = grouped.withColumns(

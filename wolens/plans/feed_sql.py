@@ -114,3 +114,14 @@ RAW_TO_PROCESSED_SQL = (
     + f" SELECT {_COLS}, file_name, line_no FROM clean"
 )
 
+
+FEED_REPLAY_QUARANTINE_SQL = (
+    f"WITH {FIRST_LANDINGS_CTE}, {parsed_cte('first_landings')}, "
+    f"repaired AS (WITH {parsed_cte('work_order_repairs')} SELECT * FROM parsed WHERE is_valid), "
+    "applied AS (SELECT r.* FROM repaired r WHERE EXISTS (SELECT 1 FROM parsed p WHERE NOT p.is_valid "
+    "AND p.file_name = r.file_name AND p.line_no = r.line_no) "
+    "QUALIFY row_number() OVER (PARTITION BY r.file_name, r.line_no ORDER BY r.landed_at) = 1), "
+    "good AS (SELECT *, false AS replayed FROM parsed WHERE is_valid UNION ALL SELECT *, true FROM applied), "
+    + clean_cte("good", "landed_at, file_name, line_no", "file_name, line_no, landed_at, replayed")
+    + f" SELECT {_COLS}, file_name, line_no, landed_at, replayed FROM clean"
+)

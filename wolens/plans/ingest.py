@@ -7,7 +7,6 @@ under a fresh folder of the session's shared checkpoint area.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +18,8 @@ from wolens.plans.sqlparts import ASSET_TYPE_STD, PRIORITY_STD, ROW_COLS, isnan_
 from wolens.schema import WORK_ORDER_COLUMNS, WORK_ORDER_ROW_SCHEMA
 from wolens.session import new_work_area
 from wolens.sources import csv_io, feed, versioned
-from wolens.sources.tables import work_order_feed, work_order_rows
+from wolens.sources.stored import write_once
+from wolens.sources.tables import work_order_feed, work_order_repairs, work_order_rows
 
 FEED_ORDER = ("landed_at", "file_name", "line_no")
 
@@ -28,6 +28,7 @@ CSV_READ_TYPED_SQL = feed_sql.CSV_READ_TYPED_SQL
 FEED_QUARANTINE_SQL = feed_sql.FEED_QUARANTINE_SQL
 FEED_FILE_AUDIT_SQL = feed_sql.FEED_FILE_AUDIT_SQL
 RAW_TO_PROCESSED_SQL = feed_sql.RAW_TO_PROCESSED_SQL
+FEED_REPLAY_QUARANTINE_SQL = feed_sql.FEED_REPLAY_QUARANTINE_SQL
 
 
 def csv_read_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +80,42 @@ def raw_to_processed(spark: SparkSession, root: str) -> DataFrame:
     return ingest_feed(work_order_feed(spark, root), new_work_area(spark, "raw_to_processed"))
 
 
+def replay_repairs(repairs: DataFrame, target: str) -> DataFrame:
+    """Bring repaired lines into the processed table that :func:`ingest_feed` keeps under ``target``.
+
+    A repair applies if its line is bad and its own text is good; of several, the one that landed first.
+    It counts from its own landing, so it never displaces a work order that landed before it. The tables
+    are worked out from the parsed feed and all repairs given, never from an earlier replay, so it doesn't matter
+    when or how often this runs. Publishes new versions of ``processed``, now with ``landed_at`` and whether the
+    row was ``replayed``, and of ``quarantine``, where the lines without a good repair stay. Returns the stored table.
+    """
+    spark = repairs.sparkSession
+    parsed = versioned.read_current(spark, f"{target}/parsed")
+    if parsed is None:
+        raise ValueError(f"no ingested feed under {target}")
+    line = ["file_name", "line_no"]
+    bad = parsed.where(~F.col("is_valid"))
+    # Few repairs name one line, so ranking them needs no care for hot keys.
+    good_repairs = feed.parse_lines(repairs).where("is_valid").join(bad.select(*line), line, "left_semi")
+    applied = write_once(cleaning.dedup_keep_first(good_repairs.withColumn("line_key", F.struct(*line)), "line_key", ("landed_at",)), "applied-repairs")
+
+    columns = [*line, "landed_at", *WORK_ORDER_COLUMNS]
+    landed = parsed.where("is_valid").select(*columns, F.lit(False).alias("replayed"))
+    together = landed.unionByName(applied.select(*columns, F.lit(True).alias("replayed")))
+    processed = cleaning.clean_work_orders(together, order_by=FEED_ORDER)
+    versioned.write_new_version(processed.select(*WORK_ORDER_COLUMNS, *line, "landed_at", "replayed"), f"{target}/processed")
+    open_lines = bad.join(applied.select(*line), line, "left_anti").select(*line, "landed_at", "line")
+    versioned.write_new_version(open_lines, f"{target}/quarantine")
+    return versioned.read_current(spark, f"{target}/processed")
+
+
+def feed_replay_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed export files to the processed table, then their bad lines again as repaired by hand."""
+    target = new_work_area(spark, "feed_replay_quarantine")
+    ingest_feed(work_order_feed(spark, root), target)
+    return replay_repairs(work_order_repairs(spark, root), target)
+
+
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a headed CSV folder at ``path`` and read it back with the same schema."""
     csv_io.csv_write(df, path)
@@ -144,7 +181,7 @@ def upsert_new_keys(
 
     For a new key the batch row that comes first in ``order_by`` is kept; stored rows are never
     changed. Each merge is published as one new immutable batch of inserted rows, so readers
-    see the table before or after it, and merging the same batch again inserts nothing.
+    see the table before or after it, and merging the same batch again publishes an empty one.
     Only the key column of the stored rows is read. Returns the number of inserted rows.
     """
     spark = batch.sparkSession
@@ -153,13 +190,8 @@ def upsert_new_keys(
     if current is not None:
         keys = current.select(F.col(key).alias("__stored_key")).distinct()
         first = first.join(keys, _key_match(key, "__stored_key"), "left_anti")
-    staged = f"{store}/_staging-{uuid.uuid4().hex}"
-    first.write.mode("errorifexists").parquet(staged)
-    inserted = spark.read.parquet(staged)
-    n = inserted.count()
-    if n:
-        versioned.write_new_version(inserted, store)
-    return n
+    version = versioned.write_new_version(first, store)
+    return spark.read.schema(first.schema).parquet(f"{store}/{version}").count()
 
 
 def prepare_without_imputation(df: DataFrame) -> DataFrame:

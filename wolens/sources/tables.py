@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 WORK_ORDER_ROWS = "work_order_rows"
 ASSET_REGISTER = "asset_register"
 WORK_ORDER_FEED = "work_order_feed"
+WORK_ORDER_REPAIRS = "work_order_repairs"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +25,7 @@ def asset_register(spark: SparkSession, root: str) -> DataFrame:
 
 def work_order_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, WORK_ORDER_FEED)
+
+
+def work_order_repairs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, WORK_ORDER_REPAIRS)
