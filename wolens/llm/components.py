@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wolens.llm.tables import materialize
+from wolens.llm.tables import join_spread, materialize
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
-    """Each edge (u, v) with the smallest of u and all its neighbours, ``low``."""
-    lowest = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-    return edges.join(lowest, "u")
+def _to_smallest(edges: DataFrame, total: int) -> DataFrame:
+    """Each edge (u, v) with the smallest of u and all its neighbours, ``low``; nodes with very many edges are dealt over many tasks."""
+    lowest = edges.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"), F.count("*").alias("n"))
+    return join_spread(edges, lowest.drop("n"), "u", lowest, total, "v")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _to_smallest(both).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        small = _to_smallest(large)
+        large = _to_smallest(both, 2 * state[0]).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        small = _to_smallest(large, 2 * state[0])
         small = small.select(F.col("v").alias("u"), F.col("low").alias("v")).union(small.select("u", F.col("low").alias("v")))
         edges = materialize(small.filter("u != v").distinct(), "components")

@@ -193,9 +193,10 @@ def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             columns = [batch["a"], batch["b"], *(pa.array(list(map(len, side)), pa.int64()) for side in (first, second)), pa.array(common, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "a_size", "b_size", "common"])
 
-    both = pairs
-    for side in ("a", "b"):
-        both = join_spread(both, sets.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_shingles")), side, pairs)
+    both, total = pairs, pairs.count()
+    for side, other in (("a", "b"), ("b", "a")):
+        named = sets.select(F.col("set").alias(side), F.col("shingles").alias(f"{side}_shingles"))
+        both = join_spread(both, named, side, pairs.groupBy(side).agg(F.count("*").alias("n")), total, other)
     return materialize(map_batches(both, compare, "a long, b long, a_size long, b_size long, common long"), "jaccard-overlaps")
 
 

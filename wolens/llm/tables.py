@@ -62,17 +62,16 @@ def unpack_table(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), np.uint8)
 
 
-def join_spread(rows: DataFrame, other: DataFrame, key: str, counted: DataFrame) -> DataFrame:
+def join_spread(rows: DataFrame, other: DataFrame, key: str, counts: DataFrame, total: int, by: str) -> DataFrame:
     """``rows`` joined with ``other``, which has one row for each ``key``, where some keys may hold most of ``rows``.
 
-    Keys with over a thousandth of the rows, so a thousand at most, are dealt over many tasks, each with
-    its own copy of the other row. ``counted`` has the same keys as ``rows`` and is cheap to read.
+    ``counts`` has the number of rows ``n`` of each key, ``total`` is their sum. Keys with over a thousandth
+    of the rows, so a thousand at most, are dealt over many tasks by the column ``by``, each with its own copy of the other row.
     """
-    counts = counted.groupBy(key).agg(F.count("*").alias("n"))
-    limit = max(SPREAD_ROWS, counted.count() // 1000)
+    limit = max(SPREAD_ROWS, total // 1000)
     hot = F.broadcast(counts.filter(F.col("n") > limit).select(key, F.ceil(F.col("n") / limit).alias("parts")))
     parts = F.coalesce("parts", F.lit(1).cast("long"))
-    dealt = rows.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64(*counted.columns), parts)).drop("parts")
+    dealt = rows.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64(by), parts)).drop("parts")
     copies = other.join(hot, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
     return dealt.join(copies, [key, "part"]).drop("part")
 
