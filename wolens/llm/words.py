@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 ROOT = 0x9E3779B97F4A7C15
+SPANS_AT_ONCE = 1 << 17
 
 
 def byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -81,11 +82,16 @@ def word_spans(texts: pa.Array, letters: np.ndarray) -> Spans:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A hash for each stretch of ``data``; A-Z count as a-z."""
-    powers, inverses = _powers(max(16, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * inverses[starts])
+    """A hash for each stretch of ``data``; A-Z count as a-z. Stretches are in order and don't overlap."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in range(0, len(starts), SPANS_AT_ONCE):  # the sums take many times the room of the bytes
+        opens, closes = starts[at : at + SPANS_AT_ONCE], stops[at : at + SPANS_AT_ONCE]
+        part = data[opens[0] : closes[-1]]
+        powers, inverses = _powers(max(20, int(len(part)).bit_length()))
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
+        hashes[at : at + SPANS_AT_ONCE] = (sums[closes - opens[0]] - sums[opens - opens[0]]) * inverses[opens - opens[0]]
+    return mix(hashes)
 
 
 class Words(NamedTuple):
