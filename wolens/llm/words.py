@@ -30,13 +30,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(fold: bool) -> np.ndarray:
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ROOT))
-    values[0x41:0x5B] = values[0x61:0x7B]  # A-Z count as a-z
+    if fold:
+        values[0x41:0x5B] = values[0x61:0x7B]  # A-Z count as a-z
     return values
 
 
-BYTE_VALUES = _byte_values()
+BYTE_VALUES = _byte_values(fold=True)
+CASED_BYTE_VALUES = _byte_values(fold=False)
 
 
 @functools.lru_cache(maxsize=2)
@@ -59,15 +61,21 @@ class Spans(NamedTuple):
     first: np.ndarray
 
 
-def word_spans(texts: pa.Array, letters: np.ndarray) -> Spans:
-    """Runs of bytes for which ``letters`` is true; a null text has none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins in them, with their end last; null counts as empty."""
     if texts.null_count:
         texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     if offsets[-1] == offsets[0]:
-        return Spans(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64))
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets.astype(np.int64) - offsets[0]
+        return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
+    return np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]], offsets.astype(np.int64) - offsets[0]
+
+
+def word_spans(texts: pa.Array, letters: np.ndarray) -> Spans:
+    """Runs of bytes for which ``letters`` is true; a null text has none."""
+    data, offsets = text_bytes(texts)
+    if not len(data):
+        return Spans(data, np.zeros(0, np.int64), np.zeros(0, np.int64), offsets)
     letter = letters[data]
     opens, closes = letter.copy(), letter.copy()
     opens[1:] &= ~letter[:-1]
@@ -81,15 +89,15 @@ def word_spans(texts: pa.Array, letters: np.ndarray) -> Spans:
     return Spans(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets))
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A hash for each stretch of ``data``; A-Z count as a-z. Stretches are in order and don't overlap."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """A hash for each stretch of ``data``; by default A-Z count as a-z. Stretches are in order and don't overlap."""
     hashes = np.zeros(len(starts), np.uint64)
     for at in range(0, len(starts), SPANS_AT_ONCE):  # the sums take many times the room of the bytes
         opens, closes = starts[at : at + SPANS_AT_ONCE], stops[at : at + SPANS_AT_ONCE]
         part = data[opens[0] : closes[-1]]
         powers, inverses = _powers(max(20, int(len(part)).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
+        np.cumsum(values[part] * powers[: len(part)], out=sums[1:])
         hashes[at : at + SPANS_AT_ONCE] = (sums[closes - opens[0]] - sums[opens - opens[0]]) * inverses[opens - opens[0]]
     return mix(hashes)
 
