@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wolens.llm.contamination import benchmark_overlap
 from wolens.llm.line_dedup import drop_repeated_lines
 from wolens.llm.packing import pack_documents
-from wolens.llm.quality_rules import judge
+from wolens.llm.quality_rules import drop_poor
 from wolens.llm.simhash import near_duplicates
 from wolens.llm.tables import materialize
 from wolens.llm.tokens import tokenizer_json
@@ -28,8 +28,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a quality rule: too short, repetitive, or full of symbols."""
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return judge(docs).filter("verdict.kept").select(columns)
+    return drop_poor(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

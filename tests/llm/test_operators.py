@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wolens.llm import contamination, language, lengths, line_dedup, packing, quality_model, quality_rules, simhash, tokenfile, toxicity
@@ -196,6 +197,15 @@ def test_quality_measures_and_verdicts(docs, empty, texts):
     kept = {r.doc_id for r in judged.filter("verdict.kept").collect()}
     assert {1, 7, 8, 12} <= kept and not kept & {4, 5, 6, 10, 11}
     assert quality_rules.judge(empty).count() == 0
+    left = quality_rules.drop_poor(docs)
+    assert left.columns == docs.columns and {r.doc_id for r in dropped_others.collect()} == kept
+
+
+def test_quality_rules_that_take_long_come_last(spark):
+    sample = spark.createDataFrame([(prose(k, 200),) for k in range(200)], "text string")
+    many = F.col("text").contains("ba")
+    slow = F.length(F.regexp_replace(F.repeat("text", 60), r"(\w+) (\w+)", "$2 $1")) > 0
+    assert quality_rules.order_rules(sample, {"slow": slow & many, "never": F.col("text") == "", "quick": many}) == ["quick", "slow", "never"]
 
 
 def test_quality_rules_keep_scripts_that_write_vowels_as_marks(spark):

@@ -3,6 +3,7 @@
 A document is kept if it passes every rule, so their order changes the cost and never the result.
 A sample tells each rule's running time and how many rows it rejects; rules that reject most for
 their time come first, and a document that one of them rejects reaches none of the later ones.
+Where only the verdict counts, the measures behind a rule are part of its cost and skipped with it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 1000
+SAMPLE_CHARS = 10_000
+SAMPLE_COPIES = 10
 MIN_WORDS = 50
 
 
@@ -67,13 +70,25 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def base_failure(measures: Column) -> Column:
+def measures_of(text: Column, found: Column) -> dict[str, Column]:
+    """The five measures of a text whose words are ``found``."""
+    counts = {
+        "n_words": F.size(found),
+        "word_chars": F.length(F.translate(text, SPACE_CHARS, "")),
+        "n_symbols": chars_of(text, SYMBOLS),
+        "n_dup_lines": repeated_lines(text),
+        "n_repeat_words": words_in_repeats(found),
+    }
+    return {name: count.cast("long") for name, count in counts.items()}
+
+
+def base_rules(measures: Mapping[str, Column] | Column) -> dict[str, Column]:
     """Too short, or more than half of the words in repeated passages."""
     n = measures["n_words"]
-    return (n < MIN_WORDS) | (100 * measures["n_repeat_words"] > 50 * n)
+    return {"short": n < MIN_WORDS, "repeated_words": 100 * measures["n_repeat_words"] > 50 * n}
 
 
-def rules(text: Column, measures: Column) -> dict[str, Column]:
+def rules(text: Column, measures: Mapping[str, Column] | Column) -> dict[str, Column]:
     """True where a document fails. The rules hold for any language and leave ordinary prose alone.
 
     Marks count as letters: many scripts write vowels as marks on the letter before. Runs of one
@@ -91,35 +106,51 @@ def rules(text: Column, measures: Column) -> dict[str, Column]:
 
 
 def order_rules(sample: DataFrame, failures: Mapping[str, Column]) -> list[str]:
-    """The rules' names by rejected rows of ``sample`` per second, best first."""
-    sample = sample.cache()
-    sample.count()
+    """The rules' names by rejected rows of ``sample`` per second, best first.
+
+    Every row is judged ``SAMPLE_COPIES`` times. The second of two runs counts, less the time that the same
+    job takes without a rule, so neither compiling nor starting a job counts as a rule's cost.
+    """
+    copies = sample.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_COPIES)))).cache()
+
+    def run(fails: Column) -> tuple[int, float]:
+        for _ in range(2):
+            began = time.perf_counter()
+            rejected = copies.filter(fails).count()
+            seconds = time.perf_counter() - began
+        return rejected, seconds
+
+    _, idle = run(F.col("copy") < 0)
     worth = {}
     for name, fails in failures.items():
-        began = time.perf_counter()
-        rejected = sample.filter(fails).count()
-        worth[name] = rejected / (time.perf_counter() - began)
-    sample.unpersist()
-    return sorted(failures, key=lambda name: -worth[name])
+        rejected, seconds = run(fails)
+        cost = max(seconds - idle, 0.001)
+        worth[name] = (rejected / cost, -cost)  # of rules that reject nothing, the cheapest comes first
+    copies.unpersist()
+    return sorted(failures, key=worth.get, reverse=True)
+
+
+def sample_texts(docs: DataFrame, rows: int) -> DataFrame:
+    """Some texts of up to ``SAMPLE_CHARS`` characters, so that they fit the driver. They decide the rules' order alone."""
+    short = docs.select(F.col("text").cast("string").alias("text")).filter(F.length("text") <= SAMPLE_CHARS)
+    # take() reads as few partitions as it needs.
+    return docs.sparkSession.createDataFrame(short.take(rows), "text string")
+
+
+def cascade(failures: Mapping[str, Column], order: list[str]) -> Column:
+    """Whether a document passes all rules; those after the first that it fails are not computed."""
+    first, *later = order
+    kept = F.when(failures[first], False)
+    for name in later:
+        kept = kept.when(failures[name], False)
+    return kept.otherwise(True)
 
 
 def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct ``verdict`` of the five measures of ``text``; null counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     # The words are bound once: named as a column, the optimizer could split the text again for each of them.
-    return docs.withColumn(
-        "verdict",
-        with_value(
-            words(text),
-            lambda found: F.struct(
-                F.size(found).cast("long").alias("n_words"),
-                F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
-                chars_of(text, SYMBOLS).cast("long").alias("n_symbols"),
-                repeated_lines(text).cast("long").alias("n_dup_lines"),
-                words_in_repeats(found).cast("long").alias("n_repeat_words"),
-            ),
-        ),
-    )
+    return docs.withColumn("verdict", with_value(words(text), lambda found: F.struct(*(m.alias(name) for name, m in measures_of(text, found).items()))))
 
 
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -131,15 +162,29 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     measures = F.col("verdict")
     failures = rules(text, measures)
-    failed = base_failure(measures)
-    # take() reads as few partitions as it needs; the sample decides the rules' order alone.
-    texts = docs.select(F.col("text").cast("string")).take(sample_rows)
-    sample = measure(docs.sparkSession.createDataFrame(texts, "text string")).filter(~failed)
-    kept = F.when(failed, False)
-    for name in order_rules(sample, failures):
-        kept = kept.when(failures[name], False)
-    measured = measure(docs)
-    return measured.withColumn("verdict", F.struct("verdict.*", failed.alias("base_failed"), kept.otherwise(True).alias("kept")))
+    base = base_rules(measures)
+    failed = base["short"] | base["repeated_words"]
+    order = order_rules(measure(sample_texts(docs, sample_rows)).filter(~failed), failures)
+    kept = cascade({"base": failed, **failures}, ["base", *order])
+    return measure(docs).withColumn("verdict", F.struct("verdict.*", failed.alias("base_failed"), kept.alias("kept")))
+
+
+def drop_poor(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, with their columns as they are.
+
+    Each measure is computed only for the texts that reach its rule. A null or empty text is dropped.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+    def failures(found: Column) -> dict[str, Column]:
+        measures = measures_of(text, found)
+        return base_rules(measures) | rules(text, measures)
+
+    sample = sample_texts(docs, sample_rows).withColumn("found", words(text)).filter(F.size("found") >= MIN_WORDS)
+    of_sample = failures(F.col("found"))
+    of_sample.pop("short")  # the word count comes first: all other rules need it
+    order = ["short", *order_rules(sample, of_sample)]
+    return docs.filter(with_value(words(text), lambda found: cascade(failures(found), order)))
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
