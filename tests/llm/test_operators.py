@@ -198,7 +198,7 @@ def test_quality_measures_and_verdicts(docs, empty, texts):
     assert {1, 7, 8, 12} <= kept and not kept & {4, 5, 6, 10, 11}
     assert quality_rules.judge(empty).count() == 0
     left = quality_rules.drop_poor(docs)
-    assert left.columns == docs.columns and {r.doc_id for r in dropped_others.collect()} == kept
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == kept
 
 
 def test_quality_rules_that_take_long_come_last(spark):

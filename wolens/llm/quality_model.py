@@ -81,13 +81,18 @@ class QualityModel(NamedTuple):
     def bins(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, column, side="right") for e, column in zip(self.edges, x.T)], 1)
 
+    def pair_cells(self, bins: np.ndarray) -> np.ndarray:
+        """Each feature's bins merged to at most ``CELLS``; a feature with no more bins than that keeps them all."""
+        return np.stack([column * CELLS // (len(e) + 1) for e, column in zip(self.edges, bins.T)], 1)
+
     def probability(self, x: np.ndarray) -> np.ndarray:
         bins = self.bins(x)
         total = np.full(len(x), self.level)
         for i, table in enumerate(self.tables):
             total += table[bins[:, i]]
+        cells = self.pair_cells(bins)
         for i, j, table in self.pairs:
-            total += table[bins[:, i] * CELLS // BINS, bins[:, j] * CELLS // BINS]
+            total += table[cells[:, i], cells[:, j]]
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -107,7 +112,8 @@ def fit_additive(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> QualityMod
             step = RATE * np.clip(shallow_tree(*sums(bins[:, i], BINS)), -4, 4)
             table += step
             total += step[bins[:, i]]
-    cells = {(i, j): bins[:, i] * CELLS // BINS * CELLS + bins[:, j] * CELLS // BINS for i, j in combinations(range(x.shape[1]), 2)}
+    merged = model.pair_cells(bins)
+    cells = {(i, j): merged[:, i] * CELLS + merged[:, j] for i, j in combinations(range(x.shape[1]), 2)}
 
     def left(pair: tuple[int, int]) -> float:
         g, w = sums(cells[pair], CELLS * CELLS)
