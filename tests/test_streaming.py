@@ -158,6 +158,28 @@ def test_feed_ingest_takes_each_file_once(spark):
     assert [(r.file_name, r.line) for r in jobs.read_feed_quarantine(spark, f"{area}/out").collect()] == [("a.csv", "bad")]
 
 
+def test_feed_ingest_reads_earlier_lines_only_for_files_that_continue(spark, monkeypatch):
+    area = tempfile.mkdtemp(prefix="wolens-test-")
+    t = dt.datetime(2024, 3, 1)
+    # The lines are deliberately damaged, so all of them are quarantined.
+    batches = [[("a.csv", 2, "x", t), ("a.csv", 3, "y", t)], [("b.csv", 2, "z", t)], [("a.csv", 3, "y", t), ("a.csv", 4, "w", t)]]
+    for b, lines in enumerate(batches):
+        spark.createDataFrame(lines, jobs.FEED_LINE_SCHEMA).coalesce(1).write.parquet(f"{area}/landing/batch-{b:04d}")
+    reads, read = [], jobs.BatchLedger.read
+
+    def recorded(ledger, schema, before=None):
+        if ledger.root.endswith("/quarantine"):
+            reads.append(before)
+        return read(ledger, schema, before)
+
+    monkeypatch.setattr(jobs.BatchLedger, "read", recorded)
+    stream = spark.readStream.schema(jobs.FEED_LINE_SCHEMA).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{area}/landing")
+    jobs.run_to_end(jobs.start_feed_ingest(stream, f"{area}/out", f"{area}/ckpt"))
+    assert reads == [2]
+    stored = sorted((r.file_name, r.line_no) for r in jobs.read_feed_quarantine(spark, f"{area}/out").collect())
+    assert stored == [("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2)]
+
+
 def test_watermark_drops_rows_for_days_already_final(spark):
     area = tempfile.mkdtemp(prefix="wolens-test-")
     rows = work_orders(

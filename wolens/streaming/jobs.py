@@ -291,7 +291,7 @@ FEED_LINE_SCHEMA = T.StructType(
     ]
 )
 _LANDING_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("landed_at", T.TimestampType())])
-_LINE_KEY_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())])
+_NAMED_FILES = 1000
 
 
 def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -299,7 +299,7 @@ def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, trigger:
 
     Per micro-batch: lines of file names never seen before (at their earliest landing in the
     batch), or continuing the landing already chosen for a name, are deduplicated, split and
-    typed; good lines are appended to ``output/rows``, bad ones (with their text) to
+    typed. Earlier lines are read only for names that continue. Good lines are appended to ``output/rows``, bad ones (with their text) to
     ``output/quarantine``, and new landings to ``output/landings``.
     """
     spark = stream.sparkSession
@@ -317,10 +317,15 @@ def start_feed_ingest(stream: DataFrame, output: str, checkpoint: str, trigger:
         )
         lines = batch.join(chosen, (batch["file_name"] == chosen["file_name"]) & (batch["landed_at"] == chosen["__landing"]), "left_semi")
         lines = lines.dropDuplicates(["file_name", "landed_at", "line_no"])
-        done = rows_ledger.read(_row_schema(), before=batch_id).select("file_name", "line_no").unionByName(
-            quarantine.read(_quarantine_schema(), before=batch_id).select("file_name", "line_no")
-        )
-        lines = _null_safe_anti(lines, done, ["file_name", "line_no"])
+        # Only files that began in an earlier batch can have lines there.
+        continued = [r["file_name"] for r in chosen.where(~F.col("__new")).select("file_name").limit(_NAMED_FILES + 1).collect()]
+        if continued:
+            done = rows_ledger.read(_row_schema(), before=batch_id).select("file_name", "line_no").unionByName(
+                quarantine.read(_quarantine_schema(), before=batch_id).select("file_name", "line_no")
+            )
+            if len(continued) <= _NAMED_FILES:  # the scan skips all stored blocks without these names
+                done = done.where(F.col("file_name").isin(continued))
+            lines = _null_safe_anti(lines, done, ["file_name", "line_no"])
         parsed = feed.parse_lines(lines)
         rows_ledger.write(batch_id, parsed.where(F.col("is_valid")).select(*_row_schema().fieldNames()))
         quarantine.write(batch_id, parsed.where(~F.col("is_valid")).select(*_quarantine_schema().fieldNames()))
