@@ -7,7 +7,7 @@ import pytest
 
 from tests import oracle
 
-MODULES = ["histories", "cleaning", "summaries", "profiling", "assets", "scoring", "ingest", "approx", "model"]
+MODULES = ["histories", "outlook", "cleaning", "summaries", "profiling", "assets", "scoring", "ingest", "approx", "model"]
 # Jobs whose row order is part of the result.
 ORDERED = {
     "priority_operational_report",
