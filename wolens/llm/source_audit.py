@@ -48,9 +48,9 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
         doc_base = TaskContext.get().partitionId() << 36
         for groups, texts in arrow_texts(batches, "grp", size=SLICE_BYTES):
             *_, doc, chunk = chunks_of(texts)
-            group = groups.to_numpy().view(np.uint64)[doc]
+            group = groups.to_numpy()[doc]
             # Equal chunks of a group side by side, their documents in ascending order.
-            order = np.argsort(chunk ^ (group * np.uint64(0x9E3779B97F4A7C15)), kind="stable")
+            order = np.argsort(chunk ^ (group.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), kind="stable")
             doc, chunk, group = doc[order], chunk[order], group[order]
             new = np.ones(len(chunk) + 1, bool)
             new[1:-1] = (chunk[1:] != chunk[:-1]) | (group[1:] != group[:-1])
@@ -59,16 +59,18 @@ def chunk_counts(docs: DataFrame) -> DataFrame:
             new_doc[1:] |= doc[1:] != doc[:-1]
             n_docs = np.diff(np.concatenate([[0], np.cumsum(new_doc)])[cuts])
             at = cuts[:-1]
-            columns = [group[at].view(np.int64), chunk[at].view(np.int64), np.diff(cuts), n_docs, doc_base + doc[at], doc_base + doc[cuts[1:] - 1]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["grp", "chunk", "n", "docs", "lo", "hi"])
+            columns = [group[at], chunk[at].view(np.int64), np.diff(cuts), n_docs, doc_base + doc[at], doc[cuts[1:] - 1] - doc[at]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["grp", "chunk", "n", "docs", "lo", "reach"])
             doc_base += len(texts)
 
-    counts = map_batches(docs.select("grp", "text"), count, "grp long, chunk long, n long, docs long, lo long, hi long")
-    return counts.groupBy("grp", "chunk").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    # Each slice of text sends a chunk once per group. Dealt by chunk, the counts meet the chunk's terms without moving again.
+    counts = map_batches(docs.select("grp", "text"), count, "grp long, chunk long, n long, docs long, lo long, reach long").repartition("chunk")
+    total = [F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("lo").alias("lo"), F.max(F.col("lo") + F.col("reach")).alias("hi")]
+    return counts.groupBy("grp", "chunk").agg(*total)
 
 
 def chunk_terms(docs: DataFrame) -> DataFrame:
-    """Each distinct ``chunk`` of the corpus cut into its ``term`` values once, with their number of ``times``."""
+    """Each distinct ``chunk`` of the corpus cut into its ``terms`` once."""
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # a task sends most chunks once; later steps drop the repeats
@@ -84,9 +86,8 @@ def chunk_terms(docs: DataFrame) -> DataFrame:
             hashes = np.array([h for h, _ in new], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(spelled, pa.binary()).cast(pa.string())], names=["chunk", "spelled"])
 
-    # Dealt by chunk, so that neither dropping repeats nor counting a chunk's terms moves them again.
     spelled = map_batches(docs.select("text"), spell, "chunk long, spelled string").repartition("chunk").dropDuplicates(["chunk"])
-    return spelled.select("chunk", F.explode(F.regexp_extract_all("spelled", F.lit(TERM), F.lit(0))).alias("term")).groupBy("chunk", "term").agg(F.count("*").alias("times"))
+    return spelled.select("chunk", F.regexp_extract_all("spelled", F.lit(TERM), F.lit(0)).alias("terms"))
 
 
 def term_counts(docs: DataFrame, sources: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -98,15 +99,17 @@ def term_counts(docs: DataFrame, sources: DataFrame, min_docs: int = MIN_DOCS) -
     """
     if min_docs > 3:
         raise ValueError("min_docs can be 3 at most")
-    counts = materialize(chunk_counts(docs), "chunk-counts")
-    terms = materialize(chunk_terms(docs), "chunk-terms")
-    by_source = counts.join(terms, "chunk").groupBy("grp", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most"))
+    chunks = materialize(chunk_counts(docs).join(chunk_terms(docs), "chunk").drop("chunk"), "chunks")
+    # A term that a chunk holds twice comes up twice here, so ``most`` may be too high, but never too low.
+    by_source = chunks.select("grp", "n", "docs", F.explode("terms").alias("term")).groupBy("grp", "term")
+    by_source = by_source.agg(F.sum("n").alias("n"), F.max("docs").alias("least"), F.sum("docs").alias("most")).join(sources, "grp")
     total = [F.sum(c).alias(name) for c, name in (("n", "lang_n"), ("least", "least"), ("most", "most"))]
-    found = by_source.join(sources, "grp").groupBy("lang", "term").agg(F.collect_list(F.struct("no", "n")).alias("uses"), *total)
+    # A term has one row for each source by now, so there is nothing to add up before it moves.
+    found = by_source.repartition("lang", "term").groupBy("lang", "term").agg(F.collect_list(F.struct("no", "n")).alias("uses"), *total)
     found = materialize(found.filter(F.col("most") >= min_docs), "terms")
     sure, unsure = found.filter(F.col("least") >= min_docs), found.filter(F.col("least") < min_docs)
-    chunks = unsure.select("lang", "term", F.explode("uses.no").alias("no")).join(sources, ["lang", "no"]).join(terms, "term")
-    named = counts.join(chunks, ["grp", "chunk"]).select("lang", "term", F.explode(F.array("lo", "hi")).alias("doc")).distinct()
+    few = chunks.filter(F.col("docs") < min_docs).join(sources, "grp").select("lang", F.explode("terms").alias("term"), "lo", "hi")
+    named = few.join(unsure.select("lang", "term"), ["lang", "term"]).select("lang", "term", F.explode(F.array("lo", "hi")).alias("doc")).distinct()
     confirmed = named.groupBy("lang", "term").agg(F.count("*").alias("docs")).filter(F.col("docs") >= min_docs)
     return sure.union(unsure.join(confirmed.select("lang", "term"), ["lang", "term"], "left_semi")).select("lang", "term", "lang_n", "uses")
 
@@ -168,16 +171,16 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     each combination of ``lang`` and ``source`` is a source, even without terms. Other columns are ignored.
     """
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    docs = docs.select(*text).withColumn("grp", F.xxhash64("lang", "source"))
+    docs = docs.select(*text)
     spark = docs.sparkSession
     # The result has a row for each two sources of a language, so the sources are few enough to travel with the tasks.
     numbers: dict[str, int] = {}
     numbered = []
-    for s in docs.select("lang", "source", "grp").distinct().orderBy("lang", "source").collect():
-        numbered.append((*s, numbers.get(s["lang"], 0)))
+    for s in docs.select("lang", "source").distinct().orderBy("lang", "source").collect():
+        numbered.append((*s, len(numbered), numbers.get(s["lang"], 0)))
         numbers[s["lang"]] = numbered[-1][-1] + 1
     sources = F.broadcast(spark.createDataFrame(numbered, "lang string, source string, grp long, no int"))
-    counts = materialize(term_counts(docs, sources, min_docs), "kept-terms")
+    counts = materialize(term_counts(docs.join(sources, ["lang", "source"]), sources, min_docs), "kept-terms")
     kept = {r["lang"]: r for r in counts.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("n")).collect()}
     uses = counts.select("lang", F.explode("uses").alias("use")).groupBy("lang", "use.no").agg(F.sum("use.n").alias("n")).collect()
     masses = {lang: [row["terms"]] * numbers[lang] for lang, row in kept.items()}
