@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wolens.llm.tables import join_spread, materialize
@@ -14,6 +14,11 @@ def _to_smallest(edges: DataFrame, total: int) -> DataFrame:
     return join_spread(edges, lowest.drop("n"), "u", lowest, total, "v")
 
 
+def _linked(*ends: tuple[str, str]) -> Column:
+    """Edges (u, v) made from the named columns of one row, so that what computes the row appears once in the plan."""
+    return F.inline(F.array(*(F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ends)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node but the roots.
 
@@ -30,8 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
         before = state
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = edges.select(_linked(("u", "v"), ("v", "u")))
         large = _to_smallest(both, 2 * state[0]).filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        small = _to_smallest(large, 2 * state[0])
-        small = small.select(F.col("v").alias("u"), F.col("low").alias("v")).union(small.select("u", F.col("low").alias("v")))
-        edges = materialize(small.filter("u != v").distinct(), "components")
+        # Written, because the next step reads it several times: its plan would hold this one's as often.
+        small = _to_smallest(materialize(large, "components"), 2 * state[0])
+        edges = materialize(small.select(_linked(("v", "low"), ("u", "low"))).filter("u != v").distinct(), "components")

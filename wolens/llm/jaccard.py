@@ -179,7 +179,10 @@ def listed_sets(lists: DataFrame, rows: DataFrame, docs: DataFrame, size: int, l
         for _, sets in shingle_sets(batches, size, levels):
             yield pa.RecordBatch.from_arrays([pa.array(map(set_hash, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["set", "shingles"])
 
-    return map_batches(docs.join(ids, "doc_id"), compute, "set long, shingles binary").dropDuplicates(["set"])
+    found = map_batches(docs.join(ids, "doc_id"), compute, "set long, shingles binary")
+    # Each set comes from one document, so only ids with several rows can give it twice; moving all sets costs more than this look.
+    repeated = rows.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    return found if repeated.isEmpty() else found.dropDuplicates(["set"])
 
 
 def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:

@@ -69,6 +69,8 @@ def join_spread(rows: DataFrame, other: DataFrame, key: str, counts: DataFrame,
     of the rows, so a thousand at most, are dealt over many tasks by the column ``by``, each with its own copy of the other row.
     """
     limit = max(SPREAD_ROWS, total // 1000)
+    if total <= limit:
+        return rows.join(other, key)
     hot = F.broadcast(counts.filter(F.col("n") > limit).select(key, F.ceil(F.col("n") / limit).alias("parts")))
     parts = F.coalesce("parts", F.lit(1).cast("long"))
     dealt = rows.join(hot, key, "left").withColumn("part", F.pmod(F.xxhash64(by), parts)).drop("parts")
