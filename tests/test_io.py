@@ -184,6 +184,15 @@ def test_csv_round_trip_keeps_text(spark):
                 assert a == b, (name, a, b)
 
 
+def test_csv_files_stay_small_however_large_a_partition_is(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    path = os.path.join(tempfile.mkdtemp(prefix="wolens-test-"), "csv")
+    back = ingest.csv_round_trip(spark.range(35).selectExpr("id", "'two\nlines' AS text").coalesce(1), path)
+    counts = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in counts) == [5, 10, 10, 10]
+    assert sorted((r.id, r.text) for r in back.collect()) == [(i, "two\nlines") for i in range(35)]
+
+
 def test_csv_reads_empty_as_null(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="wolens-test-"), "in.csv")
     with open(path, "w") as fh:

@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A file whose text may hold line breaks is read by one task, so no file may grow with the table.
+ROWS_PER_FILE = 200_000
+
 _COMMON = {
     "header": "true",
     "sep": ",",
@@ -26,8 +29,8 @@ _COMMON = {
 
 
 def csv_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder of headed CSV part files, replacing what the folder held."""
-    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""', quoteAll="false").csv(path)
+    """Write ``df`` as a folder of headed CSV part files of ``ROWS_PER_FILE`` rows at most, replacing what the folder held."""
+    df.write.mode(mode).options(**_COMMON, nullValue="", emptyValue='""', quoteAll="false", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
