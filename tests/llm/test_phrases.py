@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from wolens.llm import phrases
 from wolens.llm.phrases import collocations
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,3 +58,16 @@ def test_phrases_agree_with_a_plain_count(spark, min_count, longest, top, share,
 
 def test_empty_table_has_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_phrase_is_not_written_out_wherever_it_occurs(spark, monkeypatch):
+    written, materialize = {}, phrases.materialize
+
+    def record(df, job):
+        written[job] = materialize(df, job)
+        return written[job]
+
+    monkeypatch.setattr(phrases, "materialize", record)
+    collocations(spark.createDataFrame(made_up_documents(), "lang string, text string").repartition(12), min_count=30)
+    found = written["spelled-phrases"].filter("phrase is not null")
+    assert 0 < found.count() <= 1.5 * found.select("phrase").distinct().count()

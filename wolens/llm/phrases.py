@@ -37,10 +37,11 @@ REMEMBERED = 1 << 20
 NEXT = np.uint64(0xD1342543DE82EF95)
 BREAK_BYTES = byte_class(*((ord(c), ord(c)) for c in ".,;:!?"), (0x0A, 0x0D))
 WORD_BYTES = ~(BREAK_BYTES | byte_class((0x20, 0x20), (0x09, 0x09)))
-COUNTS = "length int, since int, bucket int, phrases binary, counts binary"
-COUNTS_ARROW = pa.schema([("length", pa.int32()), ("since", pa.int32()), ("bucket", pa.int32()), ("phrases", pa.binary()), ("counts", pa.binary())])
-MERGED = f"{COUNTS}, done boolean, marks binary"
-MERGED_ARROW = COUNTS_ARROW.append(pa.field("done", pa.bool_())).append(pa.field("marks", pa.binary()))
+ANY_PART = (1 << 16) - 1
+COUNTS = "length int, since int, bucket int, phrases binary, counts binary, part int"
+COUNTS_ARROW = pa.schema([("length", pa.int32()), ("since", pa.int32()), ("bucket", pa.int32()), ("phrases", pa.binary()), ("counts", pa.binary()), ("part", pa.int32())])
+MERGED = "length int, since int, bucket int, phrases binary, counts binary, done boolean, marks binary, parts binary"
+MERGED_ARROW = pa.schema([*list(COUNTS_ARROW)[:5], ("done", pa.bool_()), ("marks", pa.binary()), ("parts", pa.binary())])
 
 
 def language_words(langs: pa.Array, texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -71,6 +72,15 @@ def cells(phrases: np.ndarray) -> np.ndarray:
     return (phrases >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def texts_by_part(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+    """Slices of the stored texts with the part of the corpus that they belong to, and their languages."""
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        for i, j in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]):
+            for langs, texts in arrow_texts([batch.slice(i, j - i)], "lang_hash", size=SLICE_BYTES):
+                yield int(parts[i]), langs, texts
+
+
 def scan(shard: DataFrame, marked: np.ndarray, now: int, shards: int, longest: int, bucket_bits: int) -> DataFrame:
     """Counts of one shard's phrases that became active in the last ``shards`` scans.
 
@@ -82,7 +92,7 @@ def scan(shard: DataFrame, marked: np.ndarray, now: int, shards: int, longest: i
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = unpack_table(packed)
         edges = np.arange(1, 1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
-        for langs, texts in arrow_texts(batches, "lang_hash", size=SLICE_BYTES):
+        for part, langs, texts in texts_by_part(batches):
             *_, words, opens, _ = language_words(langs, texts)
             before = None
             for length, phrases, inside in windows(words, opens, longest):
@@ -96,7 +106,7 @@ def scan(shard: DataFrame, marked: np.ndarray, now: int, shards: int, longest: i
                 for start in range(max(0, now - shards), now):
                     found, n = np.unique(phrases[since == start], return_counts=True)
                     cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
-                    rows = [(length, start, b, found[i:j].tobytes(), n[i:j].tobytes()) for b, (i, j) in enumerate(pairwise(cuts)) if j > i]
+                    rows = [(length, start, b, found[i:j].tobytes(), n[i:j].tobytes(), part) for b, (i, j) in enumerate(pairwise(cuts)) if j > i]
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), COUNTS_ARROW.types)], schema=COUNTS_ARROW)
 
@@ -108,11 +118,12 @@ def merge(counts: DataFrame, now: int, shards: int, min_count: int, bucket_bits:
 
     Phrases that have seen every shard end: those below ``min_count`` are dropped, the others ``done``.
     ``marks`` has a bit for each cell of the bucket where a phrase reached ``min_count`` in this scan.
+    ``parts`` names for each ``done`` phrase a part of the corpus that holds it, or ``ANY_PART`` if this scan didn't meet it.
     """
 
     def add_up(group: pa.Table) -> pa.Table:
         length, since, bucket = (group[c][0].as_py() for c in ("length", "since", "bucket"))
-        parts = group.select(["phrases", "counts", "fresh"]).to_pylist()
+        parts = group.select(["phrases", "counts", "part", "fresh"]).to_pylist()
         phrases = np.concatenate([np.frombuffer(p["phrases"], np.uint64) for p in parts])
         n = np.concatenate([np.frombuffer(p["counts"], np.int64) for p in parts])
         fresh = np.repeat([p["fresh"] for p in parts], [len(p["phrases"]) // 8 for p in parts])
@@ -124,66 +135,98 @@ def merge(counts: DataFrame, now: int, shards: int, min_count: int, bucket_bits:
         marks = np.zeros(1 << (CELL_BITS - bucket_bits), bool)
         marks[cells(phrases[reached & (total - new < min_count)]) - (bucket << (CELL_BITS - bucket_bits))] = True
         done = now >= since + shards
-        kept = reached if done else slice(None)
-        row = (length, since, bucket, phrases[kept].tobytes(), total[kept].tobytes(), done, np.packbits(marks).tobytes() if marks.any() else None)
+        kept, places = reached if done else slice(None), None
+        if done:
+            met = np.repeat(np.array([p["part"] for p in parts], np.uint16), [len(p["phrases"]) // 8 for p in parts])[order]
+            met = np.maximum.reduceat(met, at)[kept]
+            places = np.where(met == 0, ANY_PART, met).astype(np.uint16).tobytes()
+        row = (length, since, bucket, phrases[kept].tobytes(), total[kept].tobytes(), done, np.packbits(marks).tobytes() if marks.any() else None, places)
         return pa.Table.from_arrays([pa.array([v], t) for v, t in zip(row, MERGED_ARROW.types)], schema=MERGED_ARROW)
 
     ship_package(counts.sparkSession)
     return counts.groupBy("length", "since", "bucket").applyInArrow(add_up, MERGED)
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS) -> tuple[DataFrame, np.ndarray]:
-    """``phrase`` hashes and ``n`` of all phrases that occur ``min_count`` times, and the cells that they mark."""
-    spark = docs.sparkSession
-    path = new_work_area(spark, "phrase-shards")
-    docs.select("lang_hash", "text", (F.monotonically_increasing_id() % shards).alias("shard")).write.partitionBy("shard").parquet(path)
-    stored = spark.read.schema("lang_hash long, text string, shard int").parquet(path)
+def places(done: DataFrame, bucket_bits: int) -> np.ndarray:
+    """For each cell, the part of the corpus where its phrase is found, ``ANY_PART`` if there are several, or 0 without a phrase."""
+    width = 1 << (CELL_BITS - bucket_bits)
+
+    def mark(group: pa.Table) -> pa.Table:
+        bucket = group["bucket"][0].as_py()
+        at = cells(np.frombuffer(b"".join(group["phrases"].to_pylist()), np.uint64)) - bucket * width
+        parts = np.frombuffer(b"".join(group["parts"].to_pylist()), np.uint16)
+        least, most = np.full(width, ANY_PART, np.uint16), np.zeros(width, np.uint16)
+        np.minimum.at(least, at, parts)
+        np.maximum.at(most, at, parts)
+        most[(most > 0) & (least != most)] = ANY_PART
+        return pa.table({"bucket": pa.array([bucket], pa.int32()), "parts": pa.array([most.tobytes()], pa.binary())})
+
+    table = np.zeros(1 << CELL_BITS, np.uint16)
+    for row in done.groupBy("bucket").applyInArrow(mark, "bucket int, parts binary").toLocalIterator():  # two bytes for each cell in all
+        table[row["bucket"] * width : (row["bucket"] + 1) * width] = np.frombuffer(row["parts"], np.uint16)
+    return table
+
+
+def store_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """The texts as written once, dealt into shards, each with its ``part`` of the corpus, which lies in one shard."""
+    path = new_work_area(docs.sparkSession, "phrase-shards")
+    dealt = docs.select("lang_hash", "text", (F.monotonically_increasing_id() % shards).cast("int").alias("shard"))
+    part = (F.spark_partition_id() * shards + F.col("shard")) % (ANY_PART - 1) + 1
+    dealt.withColumn("part", part).write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema("lang_hash long, text string, part int, shard int").parquet(path)
+
+
+def frequent_phrases(stored: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS, shards: int = SHARDS) -> tuple[DataFrame, np.ndarray]:
+    """``phrase`` hashes and ``n`` of all phrases that occur ``min_count`` times, and the places where their cells are found."""
     size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bucket_bits = min(max(6, (size // BUCKET_BYTES).bit_length()), CELL_BITS - 3)
-    marked, reached = np.zeros(1 << CELL_BITS, np.uint8), np.zeros(1 << CELL_BITS, bool)
+    marked = np.zeros(1 << CELL_BITS, np.uint8)
     running, done, last_mark = None, [], 0
     now = 0
     while now < shards or now - last_mark < shards:
         now += 1
-        shard = stored.filter(F.col("shard") == (now - 1) % shards).select("lang_hash", "text")
+        shard = stored.filter(F.col("shard") == (now - 1) % shards).select("lang_hash", "text", "part")
         counts = scan(shard, marked, now, shards, longest, bucket_bits).withColumn("fresh", F.lit(True))
         if running is not None:
-            counts = counts.union(running.withColumn("fresh", F.lit(False)))
+            counts = counts.union(running.withColumns({"part": F.lit(0), "fresh": F.lit(False)}))
         merged = materialize(merge(counts, now, shards, min_count, bucket_bits), "phrase-counts")
         running = merged.filter("not done").select("length", "since", "bucket", "phrases", "counts")
-        done.append(merged.filter("done").select("phrases", "counts"))
+        done.append(merged.filter("done").select("bucket", "phrases", "counts", "parts"))
         # At most a bit for each cell comes back, however many phrases there are.
         width = 1 << (CELL_BITS - bucket_bits)
-        for row in merged.filter("marks is not null").select("length", "bucket", "marks").toLocalIterator():
+        for row in merged.filter((F.col("length") < longest) & F.col("marks").isNotNull()).select("bucket", "marks").toLocalIterator():
             found = row["bucket"] * width + np.flatnonzero(np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=width))
-            reached[found] = True
-            if row["length"] < longest:
-                marked[found[marked[found] == 0]] = now
-                last_mark = now
+            marked[found[marked[found] == 0]] = now
+            last_mark = now
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [np.frombuffer(b"".join(batch[c].to_pylist()), np.int64) for c in ("phrases", "counts")]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["phrase", "n"])
 
-    return map_batches(reduce(DataFrame.union, done), unpack, "phrase long, n long"), reached
+    found = reduce(DataFrame.union, done)
+    return map_batches(found.select("phrases", "counts"), unpack, "phrase long, n long"), places(found, bucket_bits)
 
 
-def spell(docs: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
-    """The text of every phrase in a marked cell, and rows without a phrase that give each language's number of words."""
+def spell(stored: DataFrame, table: np.ndarray, longest: int) -> DataFrame:
+    """The text of every phrase with a place in ``table``, and rows without a phrase that give each language's number of words.
+
+    A phrase is written out where its place is, not wherever it occurs, so there are hardly more rows than phrases.
+    """
 
-    packed = pack_table(reached)
+    packed = pack_table(table)
 
     def write_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = unpack_table(packed).view(bool)
+        table = unpack_table(packed).view(np.uint16)
         sent: set[int] = set()  # a task sends most phrases once; later steps drop the repeats
-        for langs, texts in arrow_texts(batches, "lang_hash", size=SLICE_BYTES):
+        for part, langs, texts in texts_by_part(batches):
             data, starts, stops, words, opens, lang = language_words(langs, texts)
             raw, rows = data.tobytes(), []
             for of_lang, n in zip(*np.unique(lang, return_counts=True)):
                 rows.append((None, of_lang, None, 0, n))
             for length, phrases, inside in windows(words, opens, longest):
-                at = np.flatnonzero(reached[cells(phrases)] & inside)
+                place = table[cells(phrases)]
+                at = np.flatnonzero(((place == part) | (place == ANY_PART)) & inside)
                 found, first = np.unique(phrases[at], return_index=True)
                 new = [(p, i) for p, i in zip(found.tolist(), at[first].tolist()) if p not in sent]
                 sent.update(p for p, _ in new)
@@ -196,7 +239,7 @@ def spell(docs: DataFrame, reached: np.ndarray, longest: int) -> DataFrame:
             columns = [pa.array(phrase, pa.int64()), pa.array(of_lang, pa.int64()), pa.array(text, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(length, pa.int32()), pa.array(n, pa.int64())], names=["phrase", "lang_hash", "text", "length", "words"])
 
-    return map_batches(docs.select("lang_hash", "text"), write_out, "phrase long, lang_hash long, text string, length int, words long")
+    return map_batches(stored.select("lang_hash", "text", "part"), write_out, "phrase long, lang_hash long, text string, length int, words long")
 
 
 def collocations(
@@ -214,8 +257,9 @@ def collocations(
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text).withColumn("lang_hash", F.xxhash64("lang"))
-    counts, reached = frequent_phrases(docs, min_count, longest, shards)
-    spelled = materialize(spell(docs, reached, longest), "spelled-phrases")
+    stored = store_shards(docs, shards)
+    counts, table = frequent_phrases(stored, min_count, longest, shards)
+    spelled = materialize(spell(stored, table, longest), "spelled-phrases")
     langs = spelled.filter("phrase is null").groupBy("lang_hash").agg(F.sum("words").alias("n")).join(docs.select("lang", "lang_hash").distinct(), "lang_hash")
     texts = spelled.filter("phrase is not null").select("phrase", "lang_hash", "text", "length").distinct()
     found = materialize(counts.withColumnRenamed("n", "a").join(texts, "phrase").join(langs, "lang_hash").select("lang", "n", "text", "length", "a"), "frequent-phrases")
