@@ -27,6 +27,18 @@ def test_classifier_beats_baseline_on_held_out_rows(spark, clean, tmp_path):
     assert "resolution_hours" not in manifest
 
 
+def test_training_rows_hold_no_memory_beside_the_regression(clean, monkeypatch):
+    class Recorder:
+        def fit(self, rows):
+            self.columns, self.cached = rows.columns, rows.is_cached
+
+    recorder = Recorder()
+    monkeypatch.setattr(model, "build_pipeline", lambda weight_col: recorder)
+    model.train_priority_model(clean)
+    assert not recorder.cached
+    assert sorted(recorder.columns) == sorted([*model.CATEGORICAL_FEATURES, *model.NUMERIC_FEATURES, "label_index", "__w"])
+
+
 def test_baseline_metrics_by_hand(spark):
     df = spark.createDataFrame([("Low",), ("Low",), ("High",), ("Emergency",), ("Urgent",)], "priority string")
     got = {r.priority: (r.support, r.precision, r.recall, r.f1) for r in model.baseline_metrics(df).collect()}

@@ -21,6 +21,7 @@ from wolens import presets
 from wolens.functions import uniform
 from wolens.operators.scoring import urgency_score
 from wolens.schema import POST_COMPLETION_COLUMNS
+from wolens.sources.stored import write_once
 
 CATEGORICAL_FEATURES = [
     "asset_type",
@@ -169,11 +170,9 @@ def train_priority_model(clean: DataFrame, seed: int = 42, levels: Sequence[str]
     freq = train.groupBy("label_index").agg(F.count("*").alias("__n"))
     total = train.agg(F.count("*")).scalar()
     weights = freq.select("label_index", (total / (F.lit(float(len(levels))) * F.col("__n"))).alias("__w"))
-    weighted = train.join(F.broadcast(weights), "label_index").persist()
-    try:
-        model = build_pipeline("__w").fit(weighted)
-    finally:
-        weighted.unpersist()
+    weighted = train.join(F.broadcast(weights), "label_index").select(*CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "label_index", "__w")
+    # Written, not cached: the regression keeps its own copy of the rows in memory and reads that dozens of times.
+    model = build_pipeline("__w").fit(write_once(weighted, "training-rows"))
     return model, train, test
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wolens.operators import cleaning, model
-from wolens.session import ensure_checkpoint_dir, new_work_area
+from wolens.session import new_work_area
+from wolens.sources.stored import write_once
 from wolens.sources.tables import work_order_rows
 
 SEED = 42
@@ -19,8 +20,7 @@ def priority_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 def priority_classifier(spark: SparkSession, root: str, seed: int = SEED, model_dir: str | None = None) -> DataFrame:
     """Train the intake priority model, store it with its feature list, and report per-class
     metrics on the held-out work orders."""
-    ensure_checkpoint_dir(spark)
-    clean = cleaning.clean_work_orders(work_order_rows(spark, root)).checkpoint(eager=True)
+    clean = write_once(cleaning.clean_work_orders(work_order_rows(spark, root)), "clean-work-orders")
     fitted, _, test = model.train_priority_model(clean, seed)
     model.save_model(fitted, spark, model_dir or new_work_area(spark, "priority_classifier"))
     return model.class_metrics(model.predicted_levels(fitted, test), "priority", "predicted")
